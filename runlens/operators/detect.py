@@ -1,9 +1,12 @@
 """Statistical outlier detectors: z-score, Tukey fences and percentile cut-offs.
 
 Statistics always cover the whole input (outliers included). They are computed once per group by
-``metric_summary`` and attached to every row: without groups as one scalar subquery (a single
-struct, computed once and broadcast), with groups by an equi-join on the group key, which the
-planner may broadcast after measuring it.
+``metric_summary`` and attached to every row. Without groups the statistics are one row of a few
+numbers per metric (a proven size): that row is fetched once and inlined as literals, which is what
+a scalar subquery does physically, but Spark would re-run a subquery for every field referenced.
+The second pass over the rows is then a map-only filter with no join and no shuffle. With groups
+they are attached by an equi-join on the group key, which the planner broadcasts only after
+measuring the statistics table at run time.
 """
 
 from __future__ import annotations
@@ -23,11 +26,17 @@ def with_stats(df: DataFrame, metrics: dict[str, Column], group_cols: list[str]
     wide = wide_stats(summary, list(metrics), group_cols)
     stat_cols = [c for c in wide.columns if c not in group_cols]
     if not group_cols:
-        s = wide.select(F.struct(*stat_cols).alias("s")).scalar()
-        return df.select("*", *[s[c].alias(c) for c in stat_cols])
+        return df.select("*", *stat_literals(wide))
     return join_on_keys(df, wide, group_cols, how="left")
 
 
+def stat_literals(one_row: DataFrame) -> list[Column]:
+    """The single row of a statistics table as typed literal columns."""
+    row = one_row.first()
+    return [F.lit(row[f.name] if row is not None else None).cast(f.dataType).alias(f.name)
+            for f in one_row.schema.fields]
+
+
 def zscore(x: Column, mean: Column, stddev: Column) -> Column:
     """|x - mean| / stddev; NULL when x is NULL or the stddev is NULL or 0."""
     return F.when(stddev != 0, F.abs(x - mean) / stddev)

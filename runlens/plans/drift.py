@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.columns import model_key, parse_start_time, round_half_away
 from runlens.operators.series import with_preceding
-from runlens.plans.outliers import current
+from runlens.plans.outliers import CURRENT_RUNS_SQL, current
 
 DRIFT_THRESHOLD = 0.1
 
@@ -98,3 +98,44 @@ def rolling_accuracy_drift_of(runs: DataFrame, window: int = 5, threshold: float
 def rolling_accuracy_drift(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose accuracy differs by more than 0.1 from the mean of the previous five runs."""
     return rolling_accuracy_drift_of(current(spark, root))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_SERIES_SQL = CURRENT_RUNS_SQL + """,
+series AS (
+  SELECT run_id, lower(trim(model_name)) AS model_name,
+         coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'),
+                  try_strptime(timestamp, '%d/%m/%Y %H:%M')) AS ts, accuracy, loss
+  FROM cur),
+prev AS (
+  SELECT *, lag(accuracy) OVER w AS prev_accuracy, lag(loss) OVER w AS prev_loss,
+         avg(accuracy) OVER (w ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM series WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY model_name ORDER BY ts, run_id))
+"""
+
+DRIFT_SERIES_SQL = _SERIES_SQL + """
+SELECT run_id, model_name, ts AS timestamp, accuracy, loss, prev_accuracy, prev_loss,
+       round(accuracy - prev_accuracy, 4) AS accuracy_delta, round(loss - prev_loss, 4) AS loss_delta,
+       CASE WHEN abs(accuracy - prev_accuracy) > 0.1 THEN 'DRIFT' ELSE 'stable' END AS drift_flag
+FROM prev ORDER BY model_name NULLS LAST, ts, run_id
+"""
+
+DRIFT_ALERTS_SQL = _SERIES_SQL + """
+SELECT run_id, model_name, ts AS timestamp, round(accuracy, 4) AS accuracy, round(prev_accuracy, 4) AS prev_accuracy,
+       round(accuracy - prev_accuracy, 4) AS accuracy_delta, round(loss, 4) AS loss, round(prev_loss, 4) AS prev_loss,
+       round(loss - prev_loss, 4) AS loss_delta, 'DRIFT' AS drift_flag
+FROM prev WHERE abs(accuracy - prev_accuracy) > 0.1
+ORDER BY abs(accuracy - prev_accuracy) DESC, run_id
+"""
+
+LOSS_DRIFT_ALERTS_SQL = _SERIES_SQL + """
+SELECT run_id, model_name, ts AS timestamp, loss, prev_loss, round(loss - prev_loss, 4) AS loss_delta
+FROM prev WHERE abs(loss - prev_loss) > 0.1
+"""
+
+ROLLING_ACCURACY_DRIFT_SQL = _SERIES_SQL + """
+SELECT run_id, model_name, accuracy, baseline, accuracy - baseline AS deviation
+FROM prev WHERE accuracy IS NOT NULL AND baseline IS NOT NULL AND abs(accuracy - baseline) > 0.1
+"""

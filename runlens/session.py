@@ -29,12 +29,14 @@ def build_session(app: str = "runlens", master: str | None = None, conf: dict |
 
 
 def work_root(spark: SparkSession) -> str:
-    """The cluster-shared folder named by ``spark.checkpoint.dir``; jobs write below it."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The cluster-shared folder jobs write below.
+
+    It is ``spark.checkpoint.dir`` (or the context's checkpoint folder); when neither is set, the
+    session's warehouse folder, where Spark itself keeps managed tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/_runlens_work"
     return root.rstrip("/")
 
 
