@@ -11,6 +11,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from runlens.functions.columns import model_key, month_start, names_where, nan_to_null, parse_start_time
 from runlens.plans.outliers import current
@@ -77,7 +78,7 @@ def quarantine_invalid_runs(spark: SparkSession, root: str) -> DataFrame:
 DASHES = r"[\p{Pd}\x{00AD}\x{2043}]"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(names: pd.Series) -> pd.Series:
     """Unicode compatibility normalization (NFKC); Spark SQL has no built-in for it."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))
@@ -131,3 +132,81 @@ def cost_by_team(spark: SparkSession, root: str) -> DataFrame:
     joined = runs.join(teams, "_key", "left").withColumn("team", F.coalesce("owner_team", F.lit("unassigned")))
     return joined.groupBy("team", "month").agg(F.count(F.lit(1)).alias("runs"), F.sum("cost_usd").alias("total_cost"),
                                                F.sum("training_hours").alias("total_hours"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CUR_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1),
+reg AS (SELECT DISTINCT model_name AS reg_name FROM model_registry),
+chk AS (
+  SELECT cur.*,
+    coalesce(run_id IS NULL OR timestamp IS NULL OR model_name IS NULL OR framework IS NULL OR dataset_size IS NULL
+      OR training_hours IS NULL OR isnan(training_hours) OR gpu_memory_gb IS NULL OR accuracy IS NULL OR isnan(accuracy)
+      OR loss IS NULL OR isnan(loss) OR num_epochs IS NULL OR learning_rate IS NULL OR isnan(learning_rate)
+      OR batch_size IS NULL OR cost_usd IS NULL OR isnan(cost_usd), false) AS missing_value,
+    timestamp IS NOT NULL AND coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'),
+      try_strptime(timestamp, '%d/%m/%Y %H:%M')) IS NULL AS bad_timestamp,
+    reg_name IS NULL AS unknown_model,
+    coalesce(NOT isnan(accuracy) AND (accuracy < 0 OR accuracy > 1), false) AS accuracy_out_of_range,
+    coalesce(dataset_size < 0 OR (NOT isnan(training_hours) AND training_hours < 0) OR (NOT isnan(loss) AND loss < 0)
+      OR (NOT isnan(cost_usd) AND cost_usd < 0), false) AS negative_value
+  FROM cur LEFT JOIN reg ON lower(trim(cur.model_name)) = reg.reg_name)
+"""
+
+VALIDATE_RUNS_SQL = _CUR_SQL + """
+SELECT 'accuracy_out_of_range' AS rule, count(*) FILTER (WHERE accuracy_out_of_range) AS violations FROM chk
+UNION ALL SELECT 'bad_timestamp', count(*) FILTER (WHERE bad_timestamp) FROM chk
+UNION ALL SELECT 'missing_value', count(*) FILTER (WHERE missing_value) FROM chk
+UNION ALL SELECT 'negative_value', count(*) FILTER (WHERE negative_value) FROM chk
+UNION ALL SELECT 'unknown_model', count(*) FILTER (WHERE unknown_model) FROM chk
+"""
+
+QUARANTINE_INVALID_RUNS_SQL = _CUR_SQL + """,
+r AS (SELECT run_id, list_filter([CASE WHEN accuracy_out_of_range THEN 'accuracy_out_of_range' END,
+        CASE WHEN bad_timestamp THEN 'bad_timestamp' END, CASE WHEN missing_value THEN 'missing_value' END,
+        CASE WHEN negative_value THEN 'negative_value' END, CASE WHEN unknown_model THEN 'unknown_model' END],
+        lambda x: x IS NOT NULL) AS reasons FROM chk)
+SELECT run_id, reasons FROM r WHERE len(reasons) > 0
+"""
+
+UNREGISTERED_MODELS_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1)
+SELECT lower(trim(model_name)) AS model_name, count(*) AS runs, min(ingested_at) AS first_ingested,
+       max(ingested_at) AS last_ingested
+FROM cur WHERE model_name IS NOT NULL AND lower(trim(model_name)) NOT IN (SELECT model_name FROM model_registry)
+GROUP BY 1
+"""
+
+RUNS_AFTER_RETIREMENT_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1),
+s AS (SELECT run_id, lower(trim(model_name)) AS model_name,
+        coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'),
+                 try_strptime(timestamp, '%d/%m/%Y %H:%M')) AS started_at FROM cur)
+SELECT s.run_id, s.model_name, s.started_at, r.retired_at
+FROM s JOIN model_registry r ON s.model_name = r.model_name
+WHERE r.retired_at IS NOT NULL AND s.started_at > r.retired_at
+"""
+
+COST_BY_TEAM_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1),
+s AS (SELECT lower(trim(model_name)) AS k,
+        CAST(date_trunc('month', coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'),
+          try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'), try_strptime(timestamp, '%d/%m/%Y %H:%M'))) AS DATE) AS month,
+        CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END AS cost,
+        CASE WHEN isnan(training_hours) THEN NULL ELSE training_hours END AS hours FROM cur)
+SELECT coalesce(r.owner_team, 'unassigned') AS team, month, count(*) AS runs, sum(cost) AS total_cost, sum(hours) AS total_hours
+FROM s LEFT JOIN model_registry r ON s.k = r.model_name WHERE month IS NOT NULL GROUP BY 1, 2
+"""

@@ -200,3 +200,99 @@ def heavy_hitter_models(spark: SparkSession, root: str, top: int = 10) -> DataFr
     runs = current_runs(spark, root)
     counts = runs.groupBy(model_key("model_name").alias("model_name")).agg(F.count(F.lit(1)).alias("est_runs"))
     return counts.orderBy(F.col("est_runs").desc(), F.col("model_name").asc_nulls_last()).limit(top)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RAW_CURRENT_SQL = """
+WITH cur AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1)
+"""
+
+_START_SQL = ("coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'), "
+              "try_strptime(timestamp, '%d/%m/%Y %H:%M'))")
+
+CURRENT_RUNS_SQL = _RAW_CURRENT_SQL + "SELECT * FROM cur"
+
+PROFILE_BY_MODEL_SQL = """
+WITH latest AS (
+  SELECT * EXCLUDE (version_rank) FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank
+    FROM training_runs) WHERE version_rank = 1),
+long AS (
+  SELECT lower(trim(model_name)) AS model_name, 'cost_usd' AS metric, CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END AS v FROM latest
+  UNION ALL SELECT lower(trim(model_name)), 'accuracy', CASE WHEN isnan(accuracy) THEN NULL ELSE accuracy END FROM latest
+  UNION ALL SELECT lower(trim(model_name)), 'training_hours', CASE WHEN isnan(training_hours) THEN NULL ELSE training_hours END FROM latest
+  UNION ALL SELECT lower(trim(model_name)), 'dataset_size', CAST(dataset_size AS DOUBLE) FROM latest),
+agg AS (SELECT model_name, metric, count(v) AS cnt, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min_val,
+               max(v) AS max_val, list_sort(list(v) FILTER (WHERE v IS NOT NULL)) AS xs
+        FROM long GROUP BY model_name, metric)
+SELECT model_name, metric, cnt, mean, stddev, min_val, max_val, xs[CAST(ceil(0.25 * cnt) AS BIGINT)] AS p25,
+       xs[CAST(ceil(0.5 * cnt) AS BIGINT)] AS p50, xs[CAST(ceil(0.75 * cnt) AS BIGINT)] AS p75
+FROM agg
+"""
+
+MODEL_MONTHLY_SUMMARY_SQL = _RAW_CURRENT_SQL + f"""
+SELECT lower(trim(model_name)) AS model_name, CAST(date_trunc('month', {_START_SQL}) AS DATE) AS start_month,
+       count(*) AS runs, count(*) FILTER (WHERE status = 'failed') AS failed_runs,
+       avg(CASE WHEN isnan(accuracy) THEN NULL ELSE accuracy END) AS mean_accuracy,
+       sum(CASE WHEN isnan(training_hours) THEN NULL ELSE training_hours END) AS total_hours,
+       sum(CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END) AS total_cost
+FROM cur WHERE {_START_SQL} IS NOT NULL GROUP BY 1, 2
+"""
+
+COST_ROLLUP_SQL = _RAW_CURRENT_SQL + """
+SELECT framework, gpu_memory_gb, grouping(framework) = 0 AS by_framework, grouping(gpu_memory_gb) = 0 AS by_gpu,
+       count(*) AS runs, sum(CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END) AS total_cost
+FROM cur GROUP BY CUBE (framework, gpu_memory_gb)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = _RAW_CURRENT_SQL + f""",
+t AS (SELECT {_START_SQL} AS st, training_hours AS h, ingested_at FROM cur),
+l AS (SELECT st, (epoch_us(ingested_at) - epoch_us(st)) / 3.6e9 - h AS lateness FROM t
+      WHERE st IS NOT NULL AND h IS NOT NULL AND isfinite(h))
+SELECT CAST(date_trunc('month', st) AS DATE) AS start_month, count(*) AS runs,
+       count(*) FILTER (WHERE lateness > 24) AS late_runs, max(lateness) AS max_lateness_hours
+FROM l GROUP BY 1
+"""
+
+DUPLICATE_RUN_REPORT_SQL = """
+SELECT run_id, count(*) AS rows, count(DISTINCT ingested_at) AS versions,
+       count(*) - count(DISTINCT ingested_at) AS exact_repeats, list_sort(list(DISTINCT status)) AS statuses
+FROM training_runs GROUP BY run_id HAVING count(*) > 1
+"""
+
+PARSE_RUN_TIMESTAMPS_SQL = _RAW_CURRENT_SQL + f"SELECT run_id, timestamp AS raw_timestamp, {_START_SQL} AS started_at FROM cur"
+
+MODEL_LEADERBOARD_SQL = _RAW_CURRENT_SQL + """,
+v AS (SELECT lower(trim(model_name)) AS model_name, run_id, accuracy, loss FROM cur
+      WHERE model_name IS NOT NULL AND status = 'completed' AND NOT isnan(accuracy) AND accuracy >= 0 AND accuracy < 0.999),
+r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY accuracy DESC, loss ASC NULLS LAST, run_id) AS rank FROM v)
+SELECT model_name, CAST(rank AS INTEGER) AS rank, run_id, accuracy, loss FROM r WHERE rank <= 3
+"""
+
+HPARAM_SUMMARY_SQL = _RAW_CURRENT_SQL + """
+SELECT hparams.optimizer AS optimizer, learning_rate, count(*) AS runs,
+       avg(CASE WHEN status = 'completed' AND NOT isnan(accuracy) THEN accuracy END) AS mean_accuracy,
+       count(*) FILTER (WHERE status = 'failed') / count(*) AS failed_share
+FROM cur GROUP BY 1, 2
+"""
+
+TAG_SUMMARY_SQL = _RAW_CURRENT_SQL + """,
+t AS (SELECT unnest(list_distinct(tags)) AS tag, CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END AS cost FROM cur)
+SELECT tag, count(*) AS runs, sum(cost) AS total_cost FROM t GROUP BY tag
+"""
+
+COST_RESIDUAL_OUTLIERS_SQL = _RAW_CURRENT_SQL + """,
+f AS (SELECT run_id, gpu_memory_gb, training_hours AS x, cost_usd AS y FROM cur
+      WHERE cost_usd IS NOT NULL AND NOT isnan(cost_usd) AND training_hours IS NOT NULL AND NOT isnan(training_hours)
+        AND gpu_memory_gb IS NOT NULL),
+c AS (SELECT gpu_memory_gb, covar_samp(x, y) / var_samp(x) AS b, avg(x) AS mx, avg(y) AS my FROM f
+      GROUP BY gpu_memory_gb HAVING count(*) >= 3 AND var_samp(x) > 0),
+r AS (SELECT f.run_id, f.gpu_memory_gb, my + b * (x - mx) AS fitted_cost, y - (my + b * (x - mx)) AS residual
+      FROM f JOIN c USING (gpu_memory_gb)),
+s AS (SELECT gpu_memory_gb, stddev_samp(residual) AS s FROM r GROUP BY gpu_memory_gb)
+SELECT run_id, gpu_memory_gb, fitted_cost, residual FROM r JOIN s USING (gpu_memory_gb) WHERE abs(residual) > 3 * s
+"""

@@ -59,9 +59,9 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) + 0.0
+        return "NaN" if math.isnan(v) else v + 0.0
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -76,7 +76,11 @@ def rows_of_duck(con, sql: str) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), x if not isinstance(x, tuple) else str(x)) for x in r)
+    def one(x):
+        if isinstance(x, float):
+            x = round(x, 6) + 0.0
+        return (x is None, str(type(x)), x if not isinstance(x, tuple) else str(x))
+    return tuple(one(x) for x in r)
 
 
 def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False, tol: float = 1e-6):
@@ -87,7 +91,7 @@ def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False,
     for i, (g, w) in enumerate(zip(got, want)):
         assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
+            if isinstance(a, float) and isinstance(b, float) and a != b:
                 assert abs(a - b) <= tol * max(1.0, abs(b)), f"row {i}: {g} != {w}"
             else:
                 assert a == b, f"row {i}: {g} != {w}"
