@@ -32,9 +32,14 @@ def with_stats(df: DataFrame, metrics: dict[str, Column], group_cols: list[str]
 
 def stat_literals(one_row: DataFrame) -> list[Column]:
     """The single row of a statistics table as typed literal columns."""
+    return [c.alias(name) for name, c in stat_literal_map(one_row).items()]
+
+
+def stat_literal_map(one_row: DataFrame) -> dict[str, Column]:
+    """The single row of a statistics table as {column name: typed literal}."""
     row = one_row.first()
-    return [F.lit(row[f.name] if row is not None else None).cast(f.dataType).alias(f.name)
-            for f in one_row.schema.fields]
+    return {f.name: F.lit(row[f.name] if row is not None else None).cast(f.dataType)
+            for f in one_row.schema.fields}
 
 
 def zscore(x: Column, mean: Column, stddev: Column) -> Column:

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from runlens.functions.shipping import ship_by_value
 from runlens.functions.columns import model_key, month_start, names_where, nan_to_null, parse_start_time
 from runlens.plans.outliers import current
 from runlens.plans.summaries import current_runs
 from runlens.session import run_folder
 from runlens.sources.tables import RUN_COLUMNS, model_registry, training_runs
 
+ship_by_value(__name__)
+
 RULES = ["accuracy_out_of_range", "bad_timestamp", "missing_value", "negative_value", "unknown_model"]
 
 
