@@ -49,7 +49,7 @@ def find_table(spark: SparkSession, db: str, keywords: list[str], exclude: list[
 
 
 def table_exists(spark: SparkSession, db: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, db)
+    return spark.catalog.tableExists(f"{quote_ident(db)}.{quote_ident(table)}")
 
 
 def drop_table(spark: SparkSession, db: str, table: str) -> bool:
