@@ -21,6 +21,7 @@ of all rows is still split across tasks in steps 1 and 2.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -100,6 +101,63 @@ def _exact_select(long: DataFrame, sketch: DataFrame, keys: list[str], probs: li
     ])
 
 
+def _global_summary(long: DataFrame, names: list[str], probs: list[float], exact: bool,
+                    accuracy: int) -> DataFrame:
+    """Summary without groups: the sketch and the picks are bounded by metrics x quantiles.
+
+    Both are fetched to the driver (a handful of numbers) and the bracket bounds go back into the
+    selection pass as literals, so the rows are scanned twice with no join at all: once for the
+    moments and sketch, once for the bracketed counts.
+    """
+    spark = long.sparkSession
+    eps = 1.0 / accuracy
+    aggs = [F.count("_v").alias("_n"), F.avg("_v").alias("_mean"), F.stddev_samp("_v").alias("_sd"),
+            F.min("_v").alias("_min"), F.max("_v").alias("_max")]
+    if probs:
+        ps = ([b for p in probs for b in (max(p - 3 * eps, 0.0), min(p + 3 * eps, 1.0))] if exact else probs)
+        aggs.append(F.percentile_approx("_v", ps, accuracy).alias("_b"))
+    got = {r["_m"]: r for r in long.groupBy("_m").agg(*aggs).collect()}
+    picks: dict[tuple[int, int], float] = {}
+    if probs and exact:
+        def per_metric(values: list) -> Column:
+            return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), F.col("_m") + 1)
+
+        tags = []
+        for j, p in enumerate(probs):
+            lo = [float("-inf") if p - 3 * eps <= 0 else (got[m]["_b"] or [None] * 2 * len(probs))[2 * j]
+                  for m in range(len(names))]
+            hi = [float("inf") if p + 3 * eps >= 1 else (got[m]["_b"] or [None] * 2 * len(probs))[2 * j + 1]
+                  for m in range(len(names))]
+            ks = [int(math.ceil(Decimal(repr(p)) * got[m]["_n"])) for m in range(len(names))]
+            lo_c, hi_c = per_metric(lo), per_metric(hi)
+            tags.append(F.struct(
+                F.lit(j).alias("_j"),
+                F.element_at(F.array(*[F.lit(k) for k in ks]), F.col("_m") + 1).cast("long").alias("_k"),
+                F.when(F.col("_v") < lo_c, F.lit(0)).when(F.col("_v") <= hi_c, F.lit(1)).otherwise(F.lit(2)).alias("_cls"),
+                F.when(F.col("_v") >= lo_c, F.col("_v")).alias("_x")))
+        tagged = long.where(F.col("_v").isNotNull()).select("_m", F.inline(F.filter(F.array(*tags), lambda t: t["_cls"] < 2)))
+        counted = tagged.groupBy("_m", "_j", "_k", "_x").agg(F.count(F.lit(1)).alias("_c"))
+        w = (Window.partitionBy("_m", "_j").orderBy(F.col("_x").asc_nulls_first())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        found = (counted.withColumn("_run", F.sum("_c").over(w))
+                 .where((F.col("_run") >= F.col("_k")) & F.col("_x").isNotNull())
+                 .groupBy("_m", "_j").agg(F.min("_x").alias("_q")).collect())
+        picks = {(r["_m"], r["_j"]): r["_q"] for r in found}
+    rows = []
+    for m, name in enumerate(names):
+        r = got.get(m)
+        base = [name, r["_n"] if r else 0, r["_mean"] if r else None, r["_sd"] if r else None,
+                r["_min"] if r else None, r["_max"] if r else None]
+        if exact:
+            qs = [picks.get((m, j)) for j in range(len(probs))]
+        else:
+            qs = [(r["_b"][j] if r and r["_b"] is not None else None) for j in range(len(probs))]
+        rows.append(tuple(base + [None if q is None else float(q) for q in qs]))
+    schema = ("metric string, cnt bigint, mean double, stddev double, min_val double, max_val double"
+              + "".join(f", {qcol(p)} double" for p in probs))
+    return spark.createDataFrame(rows, schema)
+
+
 def metric_summary(
     df: DataFrame,
     metrics: dict[str, Column],
@@ -113,17 +171,15 @@ def metric_summary(
     Columns: group columns, ``metric`` (name), ``cnt``, ``mean``, ``stddev`` (sample), ``min_val``,
     ``max_val`` and one ``q_<p>`` column per wanted probability. Metric expressions should already
     turn NaN into NULL. Without group columns there is always one row per metric, also for empty
-    input, because every metric gets a NULL seed row that no aggregate counts.
+    input. Without groups the result is computed eagerly and is a small local table (see
+    ``_global_summary``); with groups it stays a lazy distributed plan.
     """
-    spark = df.sparkSession
     group_cols = list(group_cols)
     probs = list(probs)
     names = list(metrics)
     long = metric_long(df, metrics, group_cols)
     if not group_cols:
-        seeds = spark.range(len(names)).select(F.col("id").cast("int").alias("_m"),
-                                               F.lit(None).cast("double").alias("_v"))
-        long = long.unionByName(seeds)
+        return _global_summary(long, names, probs, exact, accuracy)
     keys = group_cols + ["_m"]
     eps = 1.0 / accuracy
     aggs = [

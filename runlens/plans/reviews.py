@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runlens.plans import outliers
 from runlens.plans.learned import latest_reviews
+from runlens.session import materialize
 from runlens.plans.outliers import COMBINED_OUTLIERS_SQL, IQR_OUTLIERS_SQL, PERCENTILE_OUTLIERS_SQL, ZSCORE_OUTLIERS_SQL
 from runlens.sources.tables import run_reviews
 
@@ -49,7 +50,7 @@ def per_detector(labelled: DataFrame, flags: DataFrame) -> DataFrame:
 
 def detector_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Precision and recall of each detector against the latest review verdict of each run."""
-    runs = outliers.current(spark, root)
+    runs = materialize(outliers.current(spark, root), spark, "detector_evaluation", "current_runs")
     labels = latest_reviews(run_reviews(spark, root)).where(F.col("verdict").isin("anomaly", "normal")).select(
         "run_id", (F.col("verdict") == "anomaly").alias("positive"))
     labelled = runs.select("run_id").join(labels, "run_id")
@@ -65,7 +66,7 @@ def detector_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def detector_recall_by_kind(spark: SparkSession, root: str) -> DataFrame:
     """Per reviewed anomaly kind and detector: labelled runs, runs found, and recall."""
-    runs = outliers.current(spark, root)
+    runs = materialize(outliers.current(spark, root), spark, "detector_recall_by_kind", "current_runs")
     kinds = latest_reviews(run_reviews(spark, root)).where(
         (F.col("verdict") == "anomaly") & F.col("kind").isNotNull()).select("run_id", "kind")
     labelled = runs.select("run_id").join(kinds, "run_id")

@@ -14,7 +14,7 @@ from runlens.functions.columns import finite_or_null, model_key, parse_start_tim
 from runlens.operators.versions import latest_per_key
 from runlens.plans import drift, outliers
 from runlens.plans.summaries import current_runs
-from runlens.session import run_folder, work_root
+from runlens.session import materialize, run_folder, work_root
 from runlens.sources import catalog
 from runlens.sources.files import read_csv, read_json_lines, save_result, write_csv, write_json_lines
 from runlens.sources.tables import RUN_COLUMNS, RUN_SCHEMA, run_metrics, run_upload_lines, training_runs
@@ -113,25 +113,27 @@ def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 ANALYSES = [
-    ("profile", outliers.profile_median),
-    ("zscore", outliers.zscore_outliers),
-    ("iqr", outliers.iqr_outliers),
-    ("percentile", outliers.percentile_outliers),
-    ("combined", outliers.combined_outliers),
-    ("drift", drift.drift_alerts),
+    ("profile", lambda runs: outliers.profile_of(runs, [0.5], ["median"])),
+    ("zscore", outliers.zscore_outliers_of),
+    ("iqr", outliers.iqr_outliers_of),
+    ("percentile", outliers.percentile_outliers_of),
+    ("combined", outliers.combined_outliers_of),
+    ("drift", drift.drift_alerts_of),
 ]
 
 
 def outlier_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the six outlier analyses, store each result in its own folder and report row counts.
 
-    A failing analysis is reported with status 'failed' and does not stop the others.
+    The current runs are computed once and stored; all six analyses read that table. A failing
+    analysis is reported with status 'failed' and does not stop the others.
     """
     out = run_folder(spark, "outlier_report_batch")
+    runs = materialize(outliers.current(spark, root), spark, "outlier_report_batch", "current_runs")
     rows = []
     for name, job in ANALYSES:
         try:
-            path = save_result(job(spark, root), out, name)
+            path = save_result(job(runs), out, name)
             rows.append((name, spark.read.parquet(path).count(), "succeeded"))
         except Exception:  # reported as a failed analysis; the batch goes on
             rows.append((name, None, "failed"))

@@ -40,6 +40,18 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df, spark: SparkSession, job: str, name: str):
+    """Write ``df`` once under the job's run folder and read it back.
+
+    Several analyses over the same derived table then scan a plain columnar table instead of each
+    recomputing it (for current runs: a full shuffle of the raw reports), and the lineage is cut
+    there, so a lost executor never forces a rerun from the raw input.
+    """
+    path = f"{run_folder(spark, job)}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root, so runs never collide."""
     return f"{work_root(spark)}/runlens/{job}/{uuid.uuid4().hex}"
