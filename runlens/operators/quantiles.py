@@ -122,13 +122,18 @@ def _global_summary(long: DataFrame, names: list[str], probs: list[float], exact
         def per_metric(values: list) -> Column:
             return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), F.col("_m") + 1)
 
+        def sketch(m: int) -> list:
+            r = got.get(m)
+            return (r["_b"] if r is not None and r["_b"] is not None else [None] * (2 * len(probs)))
+
+        def count(m: int) -> int:
+            return got[m]["_n"] if m in got else 0
+
         tags = []
         for j, p in enumerate(probs):
-            lo = [float("-inf") if p - 3 * eps <= 0 else (got[m]["_b"] or [None] * 2 * len(probs))[2 * j]
-                  for m in range(len(names))]
-            hi = [float("inf") if p + 3 * eps >= 1 else (got[m]["_b"] or [None] * 2 * len(probs))[2 * j + 1]
-                  for m in range(len(names))]
-            ks = [int(math.ceil(Decimal(repr(p)) * got[m]["_n"])) for m in range(len(names))]
+            lo = [float("-inf") if p - 3 * eps <= 0 else sketch(m)[2 * j] for m in range(len(names))]
+            hi = [float("inf") if p + 3 * eps >= 1 else sketch(m)[2 * j + 1] for m in range(len(names))]
+            ks = [int(math.ceil(Decimal(repr(p)) * count(m))) for m in range(len(names))]
             lo_c, hi_c = per_metric(lo), per_metric(hi)
             tags.append(F.struct(
                 F.lit(j).alias("_j"),
