@@ -26,6 +26,11 @@ def current_runs(runs: DataFrame) -> DataFrame:
     return latest_per_key(runs, "run_id", [F.col("ingested_at").desc()])
 
 
-def distinct_events(events: DataFrame, key: str = "metric_id") -> DataFrame:
-    """One row per event id; repeated deliveries are identical, so any copy will do."""
-    return events.dropDuplicates([key])
+def distinct_events(events: DataFrame) -> DataFrame:
+    """One row per event; repeated deliveries are identical in every column.
+
+    ``distinct()`` plans as a hash aggregate keyed on all columns, combined map-side, instead of
+    the sort-based ``first()`` aggregate that ``dropDuplicates(key)`` needs for string columns.
+    NaN values compare equal here, so copies holding NaN collapse too.
+    """
+    return events.distinct()

@@ -138,3 +138,15 @@ def test_exact_quantiles_on_a_large_compressed_sketch(spark):
     row = metric_summary(df, {"x": F.col("x")}, probs=probs).first()
     xs = sorted(r["x"] for r in df.collect())
     assert [row[qcol(p)] for p in probs] == [xs[math.ceil(p * len(xs)) - 1] for p in probs]
+
+
+def test_gap_sessions_cross_days_and_keep_exact_gaps(spark):
+    from runlens.operators.series import gap_sessions
+    base = dt.datetime(2024, 3, 1, 22, 0)
+    offsets_min = [0, 60, 180, 300, 420, 541, 2000, 2119]  # gaps: 60, 120, 120, 120, 121, ...
+    rows = [("r", base + dt.timedelta(minutes=m), i) for i, m in enumerate(offsets_min)]
+    df = spark.createDataFrame(rows, "run_id string, logged_at timestamp_ntz, metric_id long")
+    got = sorted((r["session_start"], r["session_end"], r["events"]) for r in
+                 gap_sessions(df, "run_id", "logged_at", "metric_id", 2 * 3600 * 10**6, F.to_date("logged_at")).collect())
+    at = [base + dt.timedelta(minutes=m) for m in offsets_min]
+    assert got == [(at[0], at[4], 5), (at[5], at[5], 1), (at[6], at[7], 2)]
