@@ -158,7 +158,7 @@ def hparam_summary(spark: SparkSession, root: str) -> DataFrame:
 def tag_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per tag: current runs carrying it (repeats in one list count once) and their total cost."""
     runs = current(spark, root)
-    tagged = runs.select(F.explode(F.array_distinct("tags")).alias("tag"), "cost_usd")
+    tagged = runs.select(F.explode(F.array_distinct("tags")).alias("tag"), "cost_usd").where(F.col("tag").isNotNull())
     return tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("runs"), F.sum("cost_usd").alias("total_cost"))
 
 
@@ -282,7 +282,7 @@ FROM cur GROUP BY 1, 2
 
 TAG_SUMMARY_SQL = _RAW_CURRENT_SQL + """,
 t AS (SELECT unnest(list_distinct(tags)) AS tag, CASE WHEN isnan(cost_usd) THEN NULL ELSE cost_usd END AS cost FROM cur)
-SELECT tag, count(*) AS runs, sum(cost) AS total_cost FROM t GROUP BY tag
+SELECT tag, count(*) AS runs, sum(cost) AS total_cost FROM t WHERE tag IS NOT NULL GROUP BY tag
 """
 
 COST_RESIDUAL_OUTLIERS_SQL = _RAW_CURRENT_SQL + """,
