@@ -26,6 +26,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_ACCURACY = 10000
 
@@ -79,6 +80,73 @@ def _exact_select(long: DataFrame, sketch: DataFrame, keys: list[str], probs: li
     # One-row-per-metric bounds have a proven size; grouped bounds are left to the planner, which
     # measures them at run time (adaptive execution) before choosing a broadcast.
     joined = join_on_keys(long.where(F.col("_v").isNotNull()), bounds, keys, broadcast_right=small_sketch)
+    picked = _bracket_picks(joined, keys, len(probs))
+    return picked.groupBy(*keys).agg(*[
+        F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(qcol(p)) for j, p in enumerate(probs)
+    ])
+
+
+MAX_LOCAL_GROUPS = 100_000
+
+
+def _local_summary(long: DataFrame, sketch_rows: list, group_cols: list[str], names: list[str],
+                   probs: list[float], exact: bool, accuracy: int) -> DataFrame:
+    """Summary when the sketch has at most ``MAX_LOCAL_GROUPS`` rows (checked by the caller).
+
+    The sketch rows (a few numbers per group and metric) are on the driver already. The bracket
+    bounds go back as a small local table, broadcast to the bracket pass (its size is the checked
+    sketch size), and the picks and the summary are assembled locally: two passes over the rows, no
+    shuffle join.
+    """
+    spark = long.sparkSession
+    eps = 1.0 / accuracy
+    keys = group_cols + ["_m"]
+    key_fields = [long.schema[c] for c in group_cols]
+    picks: dict[tuple, float] = {}
+    if probs and exact and sketch_rows:
+        bound_rows = []
+        for r in sketch_rows:
+            b = r["_b"] if r["_b"] is not None else [None] * (2 * len(probs))
+            lo = [float("-inf") if p - 3 * eps <= 0 else b[2 * j] for j, p in enumerate(probs)]
+            hi = [float("inf") if p + 3 * eps >= 1 else b[2 * j + 1] for j, p in enumerate(probs)]
+            ks = [int(math.ceil(Decimal(repr(p)) * r["_n"])) for p in probs]
+            bound_rows.append(tuple(r[k] for k in keys) + tuple(lo) + tuple(hi) + tuple(ks))
+        schema = T.StructType(
+            [T.StructField(f.name, f.dataType) for f in key_fields] + [T.StructField("_m", T.IntegerType())]
+            + [T.StructField(f"_lo{j}", T.DoubleType()) for j in range(len(probs))]
+            + [T.StructField(f"_hi{j}", T.DoubleType()) for j in range(len(probs))]
+            + [T.StructField(f"_k{j}", T.LongType()) for j in range(len(probs))])
+        bounds = spark.createDataFrame(bound_rows, schema)
+        joined = join_on_keys(long.where(F.col("_v").isNotNull()), bounds, keys, broadcast_right=True)
+        found = _bracket_picks(joined, keys, len(probs)).collect()
+        picks = {tuple(r[k] for k in keys) + (r["_j"],): r["_q"] for r in found}
+    by_key = {tuple(r[k] for k in keys): r for r in sketch_rows}
+    if not group_cols:
+        wanted = [(m,) for m in range(len(names))]
+    else:
+        wanted = sorted(by_key, key=lambda k: tuple((v is None, str(v)) for v in k))
+    out = []
+    for k in wanted:
+        r = by_key.get(k)
+        m = k[-1]
+        base = list(k[:-1]) + [names[m], r["_n"] if r else 0, r["_mean"] if r else None, r["_sd"] if r else None,
+                               r["_min"] if r else None, r["_max"] if r else None]
+        if exact:
+            qs = [picks.get(k + (j,)) for j in range(len(probs))]
+        else:
+            qs = [(r["_b"][j] if r is not None and r["_b"] is not None else None) for j in range(len(probs))]
+        out.append(tuple(base + [None if q is None else float(q) for q in qs]))
+    schema = T.StructType(
+        [T.StructField(f.name, f.dataType) for f in key_fields]
+        + [T.StructField("metric", T.StringType()), T.StructField("cnt", T.LongType()),
+           T.StructField("mean", T.DoubleType()), T.StructField("stddev", T.DoubleType()),
+           T.StructField("min_val", T.DoubleType()), T.StructField("max_val", T.DoubleType())]
+        + [T.StructField(qcol(p), T.DoubleType()) for p in probs])
+    return spark.createDataFrame(out, schema)
+
+
+def _bracket_picks(joined: DataFrame, keys: list[str], n_probs: int) -> DataFrame:
+    """(keys..., _j, _q): per probability the first bracket value whose running count reaches k."""
     tags = F.array(*[
         F.struct(
             F.lit(j).alias("_j"),
@@ -87,80 +155,15 @@ def _exact_select(long: DataFrame, sketch: DataFrame, keys: list[str], probs: li
              .when(F.col("_v") <= F.col(f"_hi{j}"), F.lit(1)).otherwise(F.lit(2)).alias("_cls"),
             F.when(F.col("_v") >= F.col(f"_lo{j}"), F.col("_v")).alias("_x"),
         )
-        for j in range(len(probs))
+        for j in range(n_probs)
     ])
     tagged = joined.select(*keys, F.inline(F.filter(tags, lambda t: t["_cls"] < 2)))
     counted = tagged.groupBy(*keys, "_j", "_k", "_x").agg(F.count(F.lit(1)).alias("_c"))
     w = (Window.partitionBy(*keys, "_j").orderBy(F.col("_x").asc_nulls_first())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    picked = (counted.withColumn("_run", F.sum("_c").over(w))
-              .where((F.col("_run") >= F.col("_k")) & F.col("_x").isNotNull())
-              .groupBy(*keys, "_j").agg(F.min("_x").alias("_q")))
-    return picked.groupBy(*keys).agg(*[
-        F.max(F.when(F.col("_j") == j, F.col("_q"))).alias(qcol(p)) for j, p in enumerate(probs)
-    ])
-
-
-def _global_summary(long: DataFrame, names: list[str], probs: list[float], exact: bool,
-                    accuracy: int) -> DataFrame:
-    """Summary without groups: the sketch and the picks are bounded by metrics x quantiles.
-
-    Both are fetched to the driver (a handful of numbers) and the bracket bounds go back into the
-    selection pass as literals, so the rows are scanned twice with no join at all: once for the
-    moments and sketch, once for the bracketed counts.
-    """
-    spark = long.sparkSession
-    eps = 1.0 / accuracy
-    aggs = [F.count("_v").alias("_n"), F.avg("_v").alias("_mean"), F.stddev_samp("_v").alias("_sd"),
-            F.min("_v").alias("_min"), F.max("_v").alias("_max")]
-    if probs:
-        ps = ([b for p in probs for b in (max(p - 3 * eps, 0.0), min(p + 3 * eps, 1.0))] if exact else probs)
-        aggs.append(F.percentile_approx("_v", ps, accuracy).alias("_b"))
-    got = {r["_m"]: r for r in long.groupBy("_m").agg(*aggs).collect()}
-    picks: dict[tuple[int, int], float] = {}
-    if probs and exact:
-        def per_metric(values: list) -> Column:
-            return F.element_at(F.array(*[F.lit(v).cast("double") for v in values]), F.col("_m") + 1)
-
-        def sketch(m: int) -> list:
-            r = got.get(m)
-            return (r["_b"] if r is not None and r["_b"] is not None else [None] * (2 * len(probs)))
-
-        def count(m: int) -> int:
-            return got[m]["_n"] if m in got else 0
-
-        tags = []
-        for j, p in enumerate(probs):
-            lo = [float("-inf") if p - 3 * eps <= 0 else sketch(m)[2 * j] for m in range(len(names))]
-            hi = [float("inf") if p + 3 * eps >= 1 else sketch(m)[2 * j + 1] for m in range(len(names))]
-            ks = [int(math.ceil(Decimal(repr(p)) * count(m))) for m in range(len(names))]
-            lo_c, hi_c = per_metric(lo), per_metric(hi)
-            tags.append(F.struct(
-                F.lit(j).alias("_j"),
-                F.element_at(F.array(*[F.lit(k) for k in ks]), F.col("_m") + 1).cast("long").alias("_k"),
-                F.when(F.col("_v") < lo_c, F.lit(0)).when(F.col("_v") <= hi_c, F.lit(1)).otherwise(F.lit(2)).alias("_cls"),
-                F.when(F.col("_v") >= lo_c, F.col("_v")).alias("_x")))
-        tagged = long.where(F.col("_v").isNotNull()).select("_m", F.inline(F.filter(F.array(*tags), lambda t: t["_cls"] < 2)))
-        counted = tagged.groupBy("_m", "_j", "_k", "_x").agg(F.count(F.lit(1)).alias("_c"))
-        w = (Window.partitionBy("_m", "_j").orderBy(F.col("_x").asc_nulls_first())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        found = (counted.withColumn("_run", F.sum("_c").over(w))
-                 .where((F.col("_run") >= F.col("_k")) & F.col("_x").isNotNull())
-                 .groupBy("_m", "_j").agg(F.min("_x").alias("_q")).collect())
-        picks = {(r["_m"], r["_j"]): r["_q"] for r in found}
-    rows = []
-    for m, name in enumerate(names):
-        r = got.get(m)
-        base = [name, r["_n"] if r else 0, r["_mean"] if r else None, r["_sd"] if r else None,
-                r["_min"] if r else None, r["_max"] if r else None]
-        if exact:
-            qs = [picks.get((m, j)) for j in range(len(probs))]
-        else:
-            qs = [(r["_b"][j] if r and r["_b"] is not None else None) for j in range(len(probs))]
-        rows.append(tuple(base + [None if q is None else float(q) for q in qs]))
-    schema = ("metric string, cnt bigint, mean double, stddev double, min_val double, max_val double"
-              + "".join(f", {qcol(p)} double" for p in probs))
-    return spark.createDataFrame(rows, schema)
+    return (counted.withColumn("_run", F.sum("_c").over(w))
+            .where((F.col("_run") >= F.col("_k")) & F.col("_x").isNotNull())
+            .groupBy(*keys, "_j").agg(F.min("_x").alias("_q")))
 
 
 def metric_summary(
@@ -176,15 +179,14 @@ def metric_summary(
     Columns: group columns, ``metric`` (name), ``cnt``, ``mean``, ``stddev`` (sample), ``min_val``,
     ``max_val`` and one ``q_<p>`` column per wanted probability. Metric expressions should already
     turn NaN into NULL. Without group columns there is always one row per metric, also for empty
-    input. Without groups the result is computed eagerly and is a small local table (see
-    ``_global_summary``); with groups it stays a lazy distributed plan.
+    input. The sketch is computed eagerly; when it has at most ``MAX_LOCAL_GROUPS`` rows the
+    summary is finished as a small local table (``_local_summary``), otherwise it stays a lazy,
+    fully distributed plan.
     """
     group_cols = list(group_cols)
     probs = list(probs)
     names = list(metrics)
     long = metric_long(df, metrics, group_cols)
-    if not group_cols:
-        return _global_summary(long, names, probs, exact, accuracy)
     keys = group_cols + ["_m"]
     eps = 1.0 / accuracy
     aggs = [
@@ -201,6 +203,10 @@ def metric_summary(
         else:
             aggs.append(F.percentile_approx("_v", probs, accuracy).alias("_b"))
     sketch = long.groupBy(*keys).agg(*aggs)
+    # Size check: when the sketch has at most MAX_LOCAL_GROUPS rows, finish on the driver.
+    head = sketch.limit(MAX_LOCAL_GROUPS + 1).collect()
+    if len(head) <= MAX_LOCAL_GROUPS:
+        return _local_summary(long, head, group_cols, names, probs, exact, accuracy)
     name_of = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_m") + 1)
     base_cols = [*group_cols, name_of.alias("metric"), F.col("_n").alias("cnt"),
                  F.col("_mean").alias("mean"), F.col("_sd").alias("stddev"),

@@ -150,3 +150,14 @@ def test_gap_sessions_cross_days_and_keep_exact_gaps(spark):
                  gap_sessions(df, "run_id", "logged_at", "metric_id", 2 * 3600 * 10**6, F.to_date("logged_at")).collect())
     at = [base + dt.timedelta(minutes=m) for m in offsets_min]
     assert got == [(at[0], at[4], 5), (at[5], at[5], 1), (at[6], at[7], 2)]
+
+
+def test_distributed_summary_path_matches_local_path(spark, sf001, monkeypatch):
+    from runlens.operators import quantiles
+    runs = outliers.current(spark, sf001).withColumn("model_name", F.lower(F.trim("model_name")))
+    metrics = outliers.metric_exprs(outliers.PROFILE_METRICS)
+    local = metric_summary(runs, metrics, ["model_name"], probs=[0.01, 0.5, 0.99]).collect()
+    monkeypatch.setattr(quantiles, "MAX_LOCAL_GROUPS", 0)
+    spread = metric_summary(runs, metrics, ["model_name"], probs=[0.01, 0.5, 0.99]).collect()
+    from tests.conftest import assert_same_rows
+    assert_same_rows([tuple(r) for r in spread], [tuple(r) for r in local])
