@@ -103,6 +103,19 @@ def read_current_runs(spark: SparkSession, target: str, schema: T.StructType) ->
     return current_runs(read_log(spark, target, schema)).drop("batch_id")
 
 
+def compact_runs(spark: SparkSession, target: str, schema: T.StructType, snapshot: str) -> DataFrame:
+    """Write the merged view of a run log as a snapshot table (one row per run_id).
+
+    Readers can start from the snapshot plus the log partitions written after it; the log itself is
+    left in place, so compaction never races with a running stream.
+    """
+    merged = read_log(spark, target, schema)
+    last = merged.agg(F.max("batch_id")).first()[0]
+    snap = current_runs(merged).drop("batch_id").withColumn("through_batch", F.lit(last).cast("long"))
+    snap.write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
+
+
 # ---------------------------------------------------------------- z-score alerts against a baseline
 
 def store_baseline(runs: DataFrame, cutoff: str, folder: str) -> DataFrame:

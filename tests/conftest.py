@@ -44,8 +44,8 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd") \
-        if not os.path.isdir(data_root("odd")) else data_root("odd")
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return data_root("odd")
 
 
 def duck_for(root: str) -> duckdb.DuckDBPyConnection:

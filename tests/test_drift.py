@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
-
 from runlens.plans import drift as d
 from tests.conftest import assert_same_rows, duck_for, rows_of_duck, rows_of_spark
 
@@ -80,4 +78,3 @@ def test_null_model_is_one_series(spark):
     got = d.drift_alerts_of(runs).collect()
     assert [(r["run_id"], r["model_name"]) for r in got] == [("r2", None)]
     assert got[0].asDict()["accuracy_delta"] == pytest.approx(-0.4)
-    assert F is not None
