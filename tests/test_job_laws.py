@@ -132,3 +132,17 @@ def test_batch_report_counts(spark, sf001):
     got = {r["analysis"]: (r["row_count"], r["status"]) for r in storage.outlier_report_batch(spark, sf001).collect()}
     assert got["profile"] == (4, "succeeded")
     assert got["combined"][0] == outliers.combined_outliers(spark, sf001).count()
+
+
+def test_anomaly_probabilities_do_not_depend_on_row_order(spark, sf001, monkeypatch):
+    from runlens.plans import learned as lrn
+    first = {r["run_id"]: r["anomaly_probability"] for r in learned.anomaly_classifier(spark, sf001).collect()}
+    original = lrn.current
+
+    def shuffled(s, root):
+        return original(s, root).repartition(7).orderBy(F.xxhash64("run_id"))
+
+    monkeypatch.setattr(lrn, "current", shuffled)
+    second = {r["run_id"]: r["anomaly_probability"] for r in lrn.anomaly_classifier(spark, sf001).collect()}
+    assert first.keys() == second.keys()
+    assert max(abs(first[k] - second[k]) for k in first) <= 0.01
