@@ -100,6 +100,16 @@ def rolling_accuracy_drift(spark: SparkSession, root: str) -> DataFrame:
     return rolling_accuracy_drift_of(current(spark, root))
 
 
+def drift_summary_by_model(spark: SparkSession, root: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+    """Per model key: runs in its series, drift alerts, the share of runs drifting, the largest change."""
+    prev = with_previous(series_of(current(spark, root)), ["accuracy"])
+    change = F.abs(F.col("accuracy") - F.col("prev_accuracy"))
+    return prev.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("runs"), F.count(F.when(change > threshold, 1)).alias("drift_alerts"),
+        (F.count(F.when(change > threshold, 1)) / F.count(F.lit(1))).alias("drift_share"),
+        F.max(change).alias("max_abs_change"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _SERIES_SQL = CURRENT_RUNS_SQL + """,
@@ -139,3 +149,10 @@ ROLLING_ACCURACY_DRIFT_SQL = _SERIES_SQL + """
 SELECT run_id, model_name, accuracy, baseline, accuracy - baseline AS deviation
 FROM prev WHERE accuracy IS NOT NULL AND baseline IS NOT NULL AND abs(accuracy - baseline) > 0.1
 """
+
+DRIFT_SUMMARY_BY_MODEL_SQL = _SERIES_SQL + """
+SELECT model_name, count(*) AS runs, count(*) FILTER (WHERE abs(accuracy - prev_accuracy) > 0.1) AS drift_alerts,
+       count(*) FILTER (WHERE abs(accuracy - prev_accuracy) > 0.1) / count(*) AS drift_share,
+       max(abs(accuracy - prev_accuracy)) AS max_abs_change
+FROM prev GROUP BY model_name
+"""

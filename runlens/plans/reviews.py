@@ -76,6 +76,15 @@ def detector_recall_by_kind(spark: SparkSession, root: str) -> DataFrame:
     return agg.withColumn("recall", F.col("found") / F.col("labelled"))
 
 
+def detector_consensus(spark: SparkSession, root: str, min_detectors: int = 2) -> DataFrame:
+    """Current runs flagged by at least two of the four detectors: a short list for human triage."""
+    runs = materialize(outliers.current(spark, root), spark, "detector_consensus", "current_runs")
+    per_run = flagged_runs(runs).groupBy("run_id").agg(
+        F.array_sort(F.collect_set("detector")).alias("detectors"))
+    return (per_run.withColumn("n_detectors", F.size("detectors"))
+            .where(F.col("n_detectors") >= min_detectors).select("run_id", "n_detectors", "detectors"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 REVIEW_LABEL_CONFLICTS_SQL = """
@@ -115,3 +124,8 @@ SELECT kind, detector, count(*) AS labelled, count(*) FILTER (WHERE flagged) AS
        count(*) FILTER (WHERE flagged) / count(*) AS recall
 FROM x GROUP BY kind, detector
 """
+
+DETECTOR_CONSENSUS_SQL = "WITH " + _LABELS_SQL + """
+SELECT run_id, count(DISTINCT detector) AS n_detectors, list_sort(list(DISTINCT detector)) AS detectors
+FROM flags GROUP BY run_id HAVING count(DISTINCT detector) >= 2
+"""

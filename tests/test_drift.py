@@ -13,6 +13,7 @@ CASES = [
     ("drift_alerts", d.drift_alerts, d.DRIFT_ALERTS_SQL, True),
     ("loss_drift_alerts", d.loss_drift_alerts, d.LOSS_DRIFT_ALERTS_SQL, False),
     ("rolling_accuracy_drift", d.rolling_accuracy_drift, d.ROLLING_ACCURACY_DRIFT_SQL, False),
+    ("drift_summary_by_model", d.drift_summary_by_model, d.DRIFT_SUMMARY_BY_MODEL_SQL, False),
 ]
 
 
