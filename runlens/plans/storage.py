@@ -52,17 +52,24 @@ def json_metrics_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_json_lines(spark, folder, METRIC_EVENT_SCHEMA)
 
 
+def table_folder(spark: SparkSession, db: str, table: str) -> str:
+    """The data folder of a table registered by these jobs (stable, so re-registration is a no-op)."""
+    return f"{work_root(spark)}/runlens/tables/{db}/{table}"
+
+
 def register_runs_table(spark: SparkSession, root: str, db: str = DATABASE, table: str = RUNS_TABLE) -> DataFrame:
     """Write runs as CSV, create the database and register an external table; verify the count.
 
-    A second run is harmless: the database and table already exist and keep pointing at the files
-    of the first registration, which hold the same rows.
+    The CSV files go to the table's own stable folder (replaced on every run), the database and
+    the table are created only if absent, and the count reads through the table after a refresh,
+    so a second run is harmless and reports the rows just written.
     """
+    folder = table_folder(spark, db, table)
+    write_csv(training_runs(spark, root).select(*RUN_COLUMNS), folder)
     catalog.ensure_database(spark, db, database_location(spark, db))
     if not catalog.table_exists(spark, db, table):
-        folder = f"{run_folder(spark, 'register_runs_table')}/{table}"
-        write_csv(training_runs(spark, root).select(*RUN_COLUMNS), folder)
         catalog.register_table(spark, db, table, folder, RUN_SCHEMA, options={"escape": '"'})
+    spark.catalog.refreshTable(f"{db}.{table}")
     count = spark.table(f"{db}.{table}").count()
     return spark.createDataFrame([(db, table, count)], "database string, table_name string, row_count bigint")
 
@@ -167,3 +174,50 @@ def merge_run_uploads(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{run_folder(spark, 'merge_run_uploads')}/runs"
     merged.write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HEADER_SQL = "'" + ",".join(RUN_COLUMNS) + "'"
+
+UPLOAD_FILE_REPORT_SQL = f"""
+WITH c AS (SELECT file_name, line, regexp_replace(regexp_replace(line, '^\ufeff', ''), '\r$', '') AS t FROM run_upload_lines),
+k AS (SELECT file_name, line, CASE WHEN t = {_HEADER_SQL} THEN 'header' WHEN t = '' THEN 'blank'
+        WHEN len(string_split(regexp_replace(t, '"[^"]*"', '', 'g'), ',')) = 13 THEN 'data' ELSE 'malformed' END AS kind FROM c)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'header') AS header_lines,
+       count(*) FILTER (WHERE kind = 'blank') AS blank_lines, count(*) FILTER (WHERE kind = 'data') AS data_lines,
+       count(*) FILTER (WHERE kind = 'malformed') AS quarantined_lines, bool_and(suffix(line, '\r')) AS crlf
+FROM k GROUP BY file_name
+"""
+
+JSON_METRICS_SCAN_SQL = """
+SELECT metric_id, run_id, CAST(epoch AS BIGINT) AS epoch, step, metric_name,
+       CASE WHEN isfinite(value) THEN value END AS value, logged_at, received_at, extra
+FROM run_metrics
+"""
+
+CSV_ROUND_TRIP_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS rk
+             FROM training_runs) WHERE rk = 1)
+SELECT run_id, timestamp, model_name, framework, dataset_size, training_hours, gpu_memory_gb, accuracy, loss,
+       num_epochs, learning_rate, batch_size, cost_usd FROM cur
+"""
+
+REGISTER_RUNS_TABLE_SQL = f"""
+SELECT '{DATABASE}' AS database, '{RUNS_TABLE}' AS table_name, count(*) AS row_count FROM training_runs
+"""
+
+WRITE_RUNS_PARTITIONED_SQL = """
+WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS rk
+             FROM training_runs) WHERE rk = 1)
+SELECT coalesce(strftime(coalesce(try_strptime(timestamp, '%Y-%m-%d %H:%M:%S'), try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ'),
+         try_strptime(timestamp, '%d/%m/%Y %H:%M')), '%Y-%m'), 'unknown') AS start_month,
+       coalesce(lower(trim(model_name)), 'unknown') AS model_name, count(*) AS rows
+FROM cur GROUP BY 1, 2
+"""
+
+OUTLIER_REPORT_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS analysis, CAST(count(*) AS BIGINT) AS row_count, 'succeeded' AS status FROM ({sql})"
+    for name, sql in [("profile", outliers.PROFILE_MEDIAN_SQL), ("zscore", outliers.ZSCORE_OUTLIERS_SQL),
+                      ("iqr", outliers.IQR_OUTLIERS_SQL), ("percentile", outliers.PERCENTILE_OUTLIERS_SQL),
+                      ("combined", outliers.COMBINED_OUTLIERS_SQL), ("drift", drift.DRIFT_ALERTS_SQL)])
