@@ -19,8 +19,15 @@ from runlens.operators.quantiles import join_on_keys, metric_summary, qcol, wide
 
 
 def with_stats(df: DataFrame, metrics: dict[str, Column], group_cols: list[str] | tuple = (),
-               probs: list[float] | tuple = (), exact: bool = True) -> DataFrame:
-    """Attach ``<metric>__<stat>`` columns (cnt, mean, stddev, min_val, max_val, q_<p>) to every row."""
+               probs: list[float] | tuple = (), exact: bool = True,
+               stats: dict[str, Column] | None = None) -> DataFrame:
+    """Attach ``<metric>__<stat>`` columns (cnt, mean, stddev, min_val, max_val, q_<p>) to every row.
+
+    ``stats`` takes global statistics computed earlier (``global_stats``), so several detectors over
+    the same rows share one statistics pass instead of each scanning the rows again.
+    """
+    if stats is not None and not group_cols:
+        return df.select("*", *[c.alias(k) for k, c in stats.items()])
     group_cols = list(group_cols)
     summary = metric_summary(df, metrics, group_cols, probs, exact)
     wide = wide_stats(summary, list(metrics), group_cols)
@@ -30,6 +37,12 @@ def with_stats(df: DataFrame, metrics: dict[str, Column], group_cols: list[str]
     return join_on_keys(df, wide, group_cols, how="left")
 
 
+def global_stats(df: DataFrame, metrics: dict[str, Column], probs: list[float] | tuple = (),
+                 exact: bool = True) -> dict[str, Column]:
+    """Global ``<metric>__<stat>`` statistics as literals, for reuse by several detectors."""
+    return stat_literal_map(wide_stats(metric_summary(df, metrics, (), probs, exact), list(metrics)))
+
+
 def stat_literals(one_row: DataFrame) -> list[Column]:
     """The single row of a statistics table as typed literal columns."""
     return [c.alias(name) for name, c in stat_literal_map(one_row).items()]
@@ -48,9 +61,9 @@ def zscore(x: Column, mean: Column, stddev: Column) -> Column:
 
 
 def add_zscores(df: DataFrame, metrics: dict[str, Column], out_names: dict[str, str],
-                group_cols: list[str] | tuple = ()) -> DataFrame:
+                group_cols: list[str] | tuple = (), stats: dict[str, Column] | None = None) -> DataFrame:
     """Add an unrounded z-score column per metric, named by ``out_names[metric]``."""
-    scored = with_stats(df, metrics, group_cols)
+    scored = with_stats(df, metrics, group_cols, stats=stats)
     for m, expr in metrics.items():
         scored = scored.withColumn(out_names[m], zscore(expr, F.col(f"{m}__mean"), F.col(f"{m}__stddev")))
     return scored

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import any_true, nan_to_null, round_half_away, yes_no
-from runlens.operators.detect import add_zscores, fences, with_stats, zscore
+from runlens.operators.detect import add_zscores, fences, global_stats, with_stats, zscore
 from runlens.operators.quantiles import metric_summary, qcol
 from runlens.operators.score import first_cause, score
 from runlens.operators.versions import current_runs as latest_versions
@@ -94,9 +94,17 @@ def profile_median(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- z-score
 
-def zscore_outliers_of(runs: DataFrame, threshold: float = Z_THRESHOLD) -> DataFrame:
+SHARED_PROBS = [0.01, 0.25, 0.75, 0.99]
+
+
+def shared_stats(runs: DataFrame) -> dict:
+    """Every global statistic the z-score, fence, percentile and combined detectors need, in one pass."""
+    return global_stats(runs, metric_exprs(PROFILE_METRICS), SHARED_PROBS)
+
+
+def zscore_outliers_of(runs: DataFrame, threshold: float = Z_THRESHOLD, stats: dict | None = None) -> DataFrame:
     """Runs with unrounded |z| > threshold on any of four metrics, worst cost z first."""
-    z = add_zscores(runs, metric_exprs(PROFILE_METRICS), ZSCORE_NAMES)
+    z = add_zscores(runs, metric_exprs(PROFILE_METRICS), ZSCORE_NAMES, stats=stats)
     kept = z.where(any_true([F.col(n) > threshold for n in ZSCORE_NAMES.values()]))
     return kept.select(
         "run_id", "model_name", "cost_usd", "accuracy", "training_hours", "dataset_size",
@@ -124,9 +132,9 @@ def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
     return iqr_bounds_of(current(spark, root))
 
 
-def iqr_outliers_of(runs: DataFrame, k: float = 1.5) -> DataFrame:
+def iqr_outliers_of(runs: DataFrame, k: float = 1.5, stats: dict | None = None) -> DataFrame:
     metrics = metric_exprs(FENCE_METRICS)
-    s = with_stats(runs, metrics, probs=[0.25, 0.75])
+    s = with_stats(runs, metrics, probs=[0.25, 0.75], stats=stats)
     flags = {}
     for m, expr in metrics.items():
         lo, hi = fences(F.col(f"{m}__{qcol(0.25)}"), F.col(f"{m}__{qcol(0.75)}"), k)
@@ -154,9 +162,10 @@ def percentile_bounds(spark: SparkSession, root: str) -> DataFrame:
     return percentile_bounds_of(current(spark, root))
 
 
-def percentile_outliers_of(runs: DataFrame, lower: float = 0.01, upper: float = 0.99) -> DataFrame:
+def percentile_outliers_of(runs: DataFrame, lower: float = 0.01, upper: float = 0.99,
+                           stats: dict | None = None) -> DataFrame:
     metrics = metric_exprs(PROFILE_METRICS)
-    s = with_stats(runs, metrics, probs=[lower, upper])
+    s = with_stats(runs, metrics, probs=[lower, upper], stats=stats)
     flags = {EXTREME_NAMES[m]: (e < F.col(f"{m}__{qcol(lower)}")) | (e > F.col(f"{m}__{qcol(upper)}"))
              for m, e in metrics.items()}
     kept = s.where(any_true(list(flags.values())))
@@ -217,9 +226,9 @@ def score_conditions(s: DataFrame) -> list[Column]:
     return zc + upper + list(domain_rules().values())
 
 
-def scored_of(runs: DataFrame) -> DataFrame:
+def scored_of(runs: DataFrame, stats: dict | None = None) -> DataFrame:
     """Every run with ``outlier_score`` (ten flags) and ``likely_cause``."""
-    s = with_stats(runs, metric_exprs(["cost_usd", "accuracy", "training_hours"]), probs=[0.25, 0.75])
+    s = with_stats(runs, metric_exprs(["cost_usd", "accuracy", "training_hours"]), probs=[0.25, 0.75], stats=stats)
     return s.withColumns({"outlier_score": score(score_conditions(s)),
                           "likely_cause": first_cause(cause_rules())})
 
@@ -238,8 +247,8 @@ COMBINED_COLUMNS = ["run_id", "model_name", "cost_usd", "accuracy", "loss", "tra
                     "dataset_size", "outlier_score", "likely_cause"]
 
 
-def combined_outliers_of(runs: DataFrame, min_score: int = 2) -> DataFrame:
-    return (scored_of(runs).where(F.col("outlier_score") >= min_score).select(*COMBINED_COLUMNS)
+def combined_outliers_of(runs: DataFrame, min_score: int = 2, stats: dict | None = None) -> DataFrame:
+    return (scored_of(runs, stats).where(F.col("outlier_score") >= min_score).select(*COMBINED_COLUMNS)
             .orderBy(F.col("outlier_score").desc(), F.col("run_id")))
 
 

@@ -24,16 +24,17 @@ def review_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 DETECTORS = [
-    ("zscore", outliers.zscore_outliers_of),
-    ("iqr", outliers.iqr_outliers_of),
-    ("percentile", outliers.percentile_outliers_of),
-    ("combined", outliers.combined_outliers_of),
+    ("zscore", lambda runs, st: outliers.zscore_outliers_of(runs, stats=st)),
+    ("iqr", lambda runs, st: outliers.iqr_outliers_of(runs, stats=st)),
+    ("percentile", lambda runs, st: outliers.percentile_outliers_of(runs, stats=st)),
+    ("combined", lambda runs, st: outliers.combined_outliers_of(runs, stats=st)),
 ]
 
 
 def flagged_runs(runs: DataFrame) -> DataFrame:
-    """(detector, run_id) for every run each detector flags."""
-    parts = [job(runs).select(F.lit(name).alias("detector"), "run_id") for name, job in DETECTORS]
+    """(detector, run_id) for every run each detector flags; one statistics pass serves all four."""
+    st = outliers.shared_stats(runs)
+    parts = [job(runs, st).select(F.lit(name).alias("detector"), "run_id") for name, job in DETECTORS]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

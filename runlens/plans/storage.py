@@ -120,27 +120,29 @@ def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 ANALYSES = [
-    ("profile", lambda runs: outliers.profile_of(runs, [0.5], ["median"])),
-    ("zscore", outliers.zscore_outliers_of),
-    ("iqr", outliers.iqr_outliers_of),
-    ("percentile", outliers.percentile_outliers_of),
-    ("combined", outliers.combined_outliers_of),
-    ("drift", drift.drift_alerts_of),
+    ("profile", lambda runs, st: outliers.profile_of(runs, [0.5], ["median"])),
+    ("zscore", lambda runs, st: outliers.zscore_outliers_of(runs, stats=st)),
+    ("iqr", lambda runs, st: outliers.iqr_outliers_of(runs, stats=st)),
+    ("percentile", lambda runs, st: outliers.percentile_outliers_of(runs, stats=st)),
+    ("combined", lambda runs, st: outliers.combined_outliers_of(runs, stats=st)),
+    ("drift", lambda runs, st: drift.drift_alerts_of(runs)),
 ]
 
 
 def outlier_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the six outlier analyses, store each result in its own folder and report row counts.
 
-    The current runs are computed once and stored; all six analyses read that table. A failing
-    analysis is reported with status 'failed' and does not stop the others.
+    The current runs are computed once and stored; all six analyses read that table, and the four
+    detectors share one statistics pass. A failing analysis is reported with status 'failed' and
+    does not stop the others.
     """
     out = run_folder(spark, "outlier_report_batch")
     runs = materialize(outliers.current(spark, root), spark, "outlier_report_batch", "current_runs")
+    st = outliers.shared_stats(runs)
     rows = []
     for name, job in ANALYSES:
         try:
-            path = save_result(job(runs), out, name)
+            path = save_result(job(runs, st), out, name)
             rows.append((name, spark.read.parquet(path).count(), "succeeded"))
         except Exception:  # reported as a failed analysis; the batch goes on
             rows.append((name, None, "failed"))
