@@ -110,7 +110,7 @@ def drift_summary_by_model(spark: SparkSession, root: str, threshold: float = DR
         F.max(change).alias("max_abs_change"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 
 _SERIES_SQL = CURRENT_RUNS_SQL + """,
 series AS (

@@ -262,7 +262,7 @@ def combined_top30(spark: SparkSession, root: str) -> DataFrame:
     return combined_outliers_of(current(spark, root)).limit(30)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 # Independent statements of the same results over views named after the tables, used by the tests.
 
 CURRENT_RUNS_SQL = """

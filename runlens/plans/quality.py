@@ -137,7 +137,7 @@ def cost_by_team(spark: SparkSession, root: str) -> DataFrame:
                                                F.sum("training_hours").alias("total_hours"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 
 _CUR_SQL = """
 WITH cur AS (

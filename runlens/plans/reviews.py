@@ -86,7 +86,7 @@ def detector_consensus(spark: SparkSession, root: str, min_detectors: int = 2) -
             .where(F.col("n_detectors") >= min_detectors).select("run_id", "n_detectors", "detectors"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 
 REVIEW_LABEL_CONFLICTS_SQL = """
 SELECT run_id, count(*) AS reviews, list_sort(list(DISTINCT verdict)) AS verdicts,

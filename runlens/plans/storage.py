@@ -178,7 +178,7 @@ def merge_run_uploads(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 
 _HEADER_SQL = "'" + ",".join(RUN_COLUMNS) + "'"
 

@@ -202,7 +202,7 @@ def heavy_hitter_models(spark: SparkSession, root: str, top: int = 10) -> DataFr
     return counts.orderBy(F.col("est_runs").desc(), F.col("model_name").asc_nulls_last()).limit(top)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)
 
 _RAW_CURRENT_SQL = """
 WITH cur AS (
