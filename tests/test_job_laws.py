@@ -66,7 +66,7 @@ def test_upload_parsing_of_odd_lines(spark):
     header = ",".join(RUN_COLUMNS)
     # Made-up upload lines: BOM header, CRLF, quoted comma, bad numbers, exponent, wrong field counts.
     lines = [
-        ("f.csv", 1, "﻿" + header + "\r"),
+        ("f.csv", 1, "\ufeff" + header + "\r"),
         ("f.csv", 2, 'run-1,2024-01-01 00:00:00,"res,net",pt,12k,1.5,8,0.9,0.1,5,1e-05,16,n/a\r'),
         ("f.csv", 3, "\r"),
         ("f.csv", 4, "run-2,2024-01-01 00:00:00,m,pt,100,1.5,8,0.9,0.1,5,0.1,16,3.5,extra\r"),
