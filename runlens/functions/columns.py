@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column
@@ -84,6 +85,29 @@ def month_start(ts: str | Column) -> Column:
     return F.trunc(F.to_date(col_of(ts)), "month")
 
 
+def epoch_ntz() -> Column:
+    return F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+
+
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds of a TIMESTAMP_NTZ wall-clock value since 1970-01-01 00:00, free of any zone."""
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), col_of(c))
+
+
+def micros_to_ntz(c: str | Column) -> Column:
+    """Inverse of ``ntz_micros``."""
+    return F.timestamp_add("MICROSECOND", col_of(c), epoch_ntz())
+
+
+def event_time(c: str | Column) -> Column:
+    """A TIMESTAMP whose UTC clock reads the NTZ value, for watermarks and event-time windows.
+
+    Casting NTZ to TIMESTAMP would go through the session zone, which skips or repeats wall-clock
+    hours at daylight-saving changes and shifts hour windows in zones with half-hour offsets.
+    """
+    return F.timestamp_micros(ntz_micros(c))
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
-    """(later - earlier) in hours as DOUBLE, exact to the microsecond."""
-    return (F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))) / F.lit(3.6e9)
+    """(later - earlier) in hours as DOUBLE for TIMESTAMP_NTZ values, exact to the microsecond."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3.6e9)

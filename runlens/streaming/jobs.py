@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runlens.functions.columns import finite_or_null, hours_between, metric_key, model_key, nan_to_null
+from runlens.functions.columns import (event_time, finite_or_null, hours_between, metric_key, micros_to_ntz, model_key,
+                                       nan_to_null)
 from runlens.functions.shipping import ship_by_value
 from runlens.operators.detect import stat_literal_map, zscore
 from runlens.operators.quantiles import metric_summary, wide_stats
@@ -45,7 +46,7 @@ def deduped(stream: DataFrame, key: str, time_col: str, delay: str) -> DataFrame
     Watermarks need a TIMESTAMP column, so the zone-free time is mirrored into ``_et_<col>``.
     """
     et = f"_et_{time_col}"
-    return (stream.withColumn(et, F.col(time_col).cast("timestamp")).withWatermark(et, delay)
+    return (stream.withColumn(et, event_time(time_col)).withWatermark(et, delay)
             .dropDuplicates([key, et]).drop(et))
 
 
@@ -234,13 +235,13 @@ def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, la
     fin = finite_or_null("value")
     # One watermark (on log time) bounds both the dedupe state and the window state; copies of an
     # event are identical, so (metric_id, log time) identifies a delivery.
-    windows = (feed_rows.where(on_time()).withColumn("_et_logged", F.col("logged_at").cast("timestamp"))
+    windows = (feed_rows.where(on_time()).withColumn("_et_logged", event_time("logged_at"))
                .withWatermark("_et_logged", lateness)
                .dropDuplicates(["metric_id", "_et_logged"])
                .groupBy("metric_name", F.window("_et_logged", "1 hour").alias("w"))
                .agg(F.count(F.lit(1)).alias("events"), F.avg(fin).alias("mean_value"),
                     F.min(fin).alias("min_value"), F.max(fin).alias("max_value"))
-               .select("metric_name", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+               .select("metric_name", micros_to_ntz(F.unix_micros(F.col("w.start"))).alias("window_start"),
                        "events", "mean_value", "min_value", "max_value"))
     run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_log_writer(target, lambda b: b))
                .option("checkpointLocation", f"{checkpoint}/windows"))

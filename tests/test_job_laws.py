@@ -146,3 +146,17 @@ def test_anomaly_probabilities_do_not_depend_on_row_order(spark, sf001, monkeypa
     second = {r["run_id"]: r["anomaly_probability"] for r in lrn.anomaly_classifier(spark, sf001).collect()}
     assert first.keys() == second.keys()
     assert max(abs(first[k] - second[k]) for k in first) <= 0.01
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark, sf001):
+    from runlens.plans import drift, metrics
+    from tests.conftest import assert_same_rows, rows_of_spark
+    jobs = [summaries.late_arrival_report, metrics.metric_sessions, metrics.late_metric_events,
+            drift.drift_series, summaries.model_monthly_summary]
+    base = {j.__name__: rows_of_spark(j(spark, sf001)) for j in jobs}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        for j in jobs:
+            assert_same_rows(rows_of_spark(j(spark, sf001)), base[j.__name__])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
