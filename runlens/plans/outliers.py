@@ -72,10 +72,13 @@ def current(spark: SparkSession, root: str) -> DataFrame:
 def profile_of(runs: DataFrame, probs: list[float], names: list[str]) -> DataFrame:
     """One row per metric: cnt, mean, stddev, min_val, max_val and quantiles, rounded for output."""
     summary = metric_summary(runs, metric_exprs(PROFILE_METRICS), probs=probs)
-    places = F.when(F.col("metric") == "accuracy", 4).otherwise(2)
 
     def rnd(c: Column) -> Column:
-        return F.when(places == 4, round_half_away(c, 4)).otherwise(round_half_away(c, 2))
+        out = None
+        for metric, places in PROFILE_PLACES.items():
+            cond = F.col("metric") == metric
+            out = F.when(cond, round_half_away(c, places)) if out is None else out.when(cond, round_half_away(c, places))
+        return out
 
     return summary.select(
         "metric", "cnt", rnd(F.col("mean")).alias("mean"), rnd(F.col("stddev")).alias("stddev"),
