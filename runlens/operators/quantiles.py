@@ -87,6 +87,55 @@ def _exact_select(long: DataFrame, sketch: DataFrame, keys: list[str], probs: li
 
 
 MAX_LOCAL_GROUPS = 100_000
+# Brackets expected to hold more rows than this are narrowed first (see ``_refine_bounds``).
+REFINE_ROWS = 20_000_000
+REFINE_BUCKETS = 10_000
+REFINE_PASSES = 3
+
+
+def _refine_bounds(long: DataFrame, keys: list[str], bounds: list[dict]) -> list[dict]:
+    """Narrow wide brackets in value space before the exact selection.
+
+    Each pass counts, per (group, metric, quantile) bracket, the rows below it and the rows in each
+    of ``REFINE_BUCKETS`` equal-width buckets across it (a partially aggregated groupBy, so hot
+    values cost one counted row per task). The bucket holding rank k becomes the new bracket. Only
+    brackets expected to exceed ``REFINE_ROWS`` rows take part, so small inputs skip this entirely.
+    """
+    spark = long.sparkSession
+    for _ in range(REFINE_PASSES):
+        wide = [b for b in bounds if b["expect"] > REFINE_ROWS and b["lo"] is not None and b["hi"] is not None
+                and math.isfinite(b["lo"]) and math.isfinite(b["hi"]) and b["hi"] > b["lo"]]
+        if not wide:
+            return bounds
+        key_fields = [long.schema[c] for c in keys]
+        table = spark.createDataFrame(
+            [tuple(b["key"]) + (b["j"], b["lo"], b["hi"]) for b in wide],
+            T.StructType([T.StructField(f.name, f.dataType) for f in key_fields]
+                         + [T.StructField("_j", T.IntegerType()), T.StructField("_rlo", T.DoubleType()),
+                            T.StructField("_rhi", T.DoubleType())]))
+        joined = join_on_keys(long.where(F.col("_v").isNotNull()), table, keys, broadcast_right=True)
+        width = (F.col("_rhi") - F.col("_rlo")) / F.lit(float(REFINE_BUCKETS))
+        bucket = (F.when(F.col("_v") < F.col("_rlo"), F.lit(-1))
+                  .otherwise(F.least(F.floor((F.col("_v") - F.col("_rlo")) / width).cast("int"),
+                                     F.lit(REFINE_BUCKETS - 1))))
+        counts = (joined.where(F.col("_v") <= F.col("_rhi")).groupBy(*keys, "_j", bucket.alias("_bk"))
+                  .agg(F.count(F.lit(1)).alias("_c")).collect())
+        hist: dict[tuple, dict[int, int]] = {}
+        for r in counts:
+            hist.setdefault(tuple(r[k] for k in keys) + (r["_j"],), {})[r["_bk"]] = r["_c"]
+        for b in wide:
+            h = hist.get(tuple(b["key"]) + (b["j"],), {})
+            run = h.get(-1, 0)
+            w = (b["hi"] - b["lo"]) / REFINE_BUCKETS
+            for i in range(REFINE_BUCKETS):
+                c = h.get(i, 0)
+                if run + c >= b["k"]:
+                    # Keep a margin of one bucket on each side against rounding at bucket edges.
+                    b["lo"], b["hi"] = b["lo"] + (i - 1) * w, b["lo"] + (i + 2) * w
+                    b["expect"] = c
+                    break
+                run += c
+    return bounds
 
 
 def _local_summary(long: DataFrame, sketch_rows: list, group_cols: list[str], names: list[str],
@@ -104,13 +153,23 @@ def _local_summary(long: DataFrame, sketch_rows: list, group_cols: list[str], na
     key_fields = [long.schema[c] for c in group_cols]
     picks: dict[tuple, float] = {}
     if probs and exact and sketch_rows:
-        bound_rows = []
+        flat = []
         for r in sketch_rows:
             b = r["_b"] if r["_b"] is not None else [None] * (2 * len(probs))
-            lo = [float("-inf") if p - 3 * eps <= 0 else b[2 * j] for j, p in enumerate(probs)]
-            hi = [float("inf") if p + 3 * eps >= 1 else b[2 * j + 1] for j, p in enumerate(probs)]
-            ks = [int(math.ceil(Decimal(repr(p)) * r["_n"])) for p in probs]
-            bound_rows.append(tuple(r[k] for k in keys) + tuple(lo) + tuple(hi) + tuple(ks))
+            for j, p in enumerate(probs):
+                flat.append({"key": [r[k] for k in keys], "j": j, "k": int(math.ceil(Decimal(repr(p)) * r["_n"])),
+                             "lo": float("-inf") if p - 3 * eps <= 0 else b[2 * j],
+                             "hi": float("inf") if p + 3 * eps >= 1 else b[2 * j + 1],
+                             "expect": 6 * eps * r["_n"]})
+        flat = _refine_bounds(long, keys, flat)
+        per_key: dict[tuple, dict[int, dict]] = {}
+        for b in flat:
+            per_key.setdefault(tuple(b["key"]), {})[b["j"]] = b
+        bound_rows = []
+        for key, bs in per_key.items():
+            js = range(len(probs))
+            bound_rows.append(key + tuple(bs[j]["lo"] for j in js) + tuple(bs[j]["hi"] for j in js)
+                              + tuple(bs[j]["k"] for j in js))
         schema = T.StructType(
             [T.StructField(f.name, f.dataType) for f in key_fields] + [T.StructField("_m", T.IntegerType())]
             + [T.StructField(f"_lo{j}", T.DoubleType()) for j in range(len(probs))]

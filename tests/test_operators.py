@@ -161,3 +161,18 @@ def test_distributed_summary_path_matches_local_path(spark, sf001, monkeypatch):
     spread = metric_summary(runs, metrics, ["model_name"], probs=[0.01, 0.5, 0.99]).collect()
     from tests.conftest import assert_same_rows
     assert_same_rows([tuple(r) for r in spread], [tuple(r) for r in local])
+
+
+def test_refined_brackets_stay_exact(spark, monkeypatch):
+    from runlens.operators import quantiles
+    monkeypatch.setattr(quantiles, "REFINE_ROWS", 0)
+    monkeypatch.setattr(quantiles, "REFINE_BUCKETS", 7)
+    values = [7.0] * 500 + [float(v) * 0.37 for v in range(3000)] + [1e6, -1e6]
+    df = spark.createDataFrame([(v, i % 2) for i, v in enumerate(values)], "x double, g int").repartition(5)
+    probs = [0.01, 0.25, 0.5, 0.99]
+    row = metric_summary(df, {"x": F.col("x")}, probs=probs).first()
+    assert [row[qcol(p)] for p in probs] == [brute_quantile(values, p) for p in probs]
+    grouped = {r["g"]: r for r in metric_summary(df, {"x": F.col("x")}, ["g"], probs=probs).collect()}
+    for g, r in grouped.items():
+        part = [v for i, v in enumerate(values) if i % 2 == g]
+        assert [r[qcol(p)] for p in probs] == [brute_quantile(part, p) for p in probs]
