@@ -36,8 +36,9 @@ def metric_exprs(names: list[str]) -> dict[str, Column]:
 
 
 def clean_values(df: DataFrame, names: list[str]) -> DataFrame:
-    """Replace NaN by NULL in the named DOUBLE columns, keeping their types."""
-    return df.withColumns({m: nan_to_null(m).cast(df.schema[m].dataType) for m in names})
+    """Replace NaN by NULL in the named floating-point columns; integer columns hold no NaN."""
+    floating = [m for m in names if df.schema[m].dataType.typeName() in ("double", "float")]
+    return df.withColumns({m: nan_to_null(m).cast(df.schema[m].dataType) for m in floating})
 
 
 def domain_rules() -> dict[str, Column]:
