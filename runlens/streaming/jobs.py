@@ -252,10 +252,23 @@ def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, la
                .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"))
 
 
-def read_windows(spark: SparkSession, target: str) -> DataFrame:
-    """Latest version of each (metric_name, window_start) written by the window job."""
+def read_windows(spark: SparkSession, target: str, final_only: bool = False,
+                 lateness_hours: float = 25.0) -> DataFrame:
+    """Latest version of each (metric_name, window_start) written by the window job.
+
+    With ``final_only`` only windows that no on-time event can still change are returned: those
+    ending before the latest logged hour minus the lateness, the same rule as the watermark.
+    """
     log = read_log(spark, target, WINDOW_OUT)
-    return latest_per_key(log, ["metric_name", "window_start"], [F.col("batch_id").desc()]).drop("batch_id")
+    latest = latest_per_key(log, ["metric_name", "window_start"], [F.col("batch_id").desc()]).drop("batch_id")
+    if not final_only:
+        return latest
+    newest = log.agg(F.max("window_start")).first()[0]
+    if newest is None:
+        return latest
+    cutoff = F.lit(newest).cast("timestamp_ntz")
+    ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
+    return latest.where(F.timestamp_diff("MICROSECOND", ends, cutoff) >= F.lit(int((lateness_hours - 1) * 3.6e9)))
 
 
 # ---------------------------------------------------------------- incremental combined scoring
