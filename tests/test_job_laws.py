@@ -160,3 +160,17 @@ def test_time_arithmetic_ignores_the_session_zone(spark, sf001):
             assert_same_rows(rows_of_spark(j(spark, sf001)), base[j.__name__])
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_planted_kinds_found_and_missed_by_each_detector(spark, sf001):
+    from runlens.plans import reviews
+    recall = {(r["kind"], r["detector"]): r["recall"] for r in reviews.detector_recall_by_kind(spark, sf001).collect()}
+    found = {("runaway_cost", d) for d in ("zscore", "iqr", "percentile", "combined")}
+    found |= {("long_training", d) for d in ("zscore", "iqr", "percentile", "combined")}
+    found |= {("impossible_metrics", d) for d in ("zscore", "percentile", "combined")}
+    found |= {("perfect_accuracy", "percentile"), ("tiny_dataset", "percentile")}
+    missed = {("perfect_accuracy", d) for d in ("zscore", "combined")} | {("tiny_dataset", d) for d in ("zscore", "iqr", "combined")}
+    for key in found:
+        assert recall[key] >= 0.8, key
+    for key in missed:
+        assert recall[key] <= 0.35, key
