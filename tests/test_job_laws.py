@@ -174,3 +174,26 @@ def test_planted_kinds_found_and_missed_by_each_detector(spark, sf001):
         assert recall[key] >= 0.8, key
     for key in missed:
         assert recall[key] <= 0.35, key
+
+
+def test_raising_the_threshold_never_adds_rows(spark, sf001):
+    runs = outliers.current(spark, sf001)
+    at3 = {r["run_id"] for r in outliers.zscore_outliers_of(runs, 3.0).collect()}
+    at4 = {r["run_id"] for r in outliers.zscore_outliers_of(runs, 4.0).collect()}
+    assert at4 <= at3 and len(at4) < len(at3)
+
+
+def test_alerts_are_the_drifting_rows_of_the_series(spark, sf001):
+    from runlens.plans import drift
+    series = {r["run_id"] for r in drift.drift_series(spark, sf001).where(F.col("drift_flag") == "DRIFT").collect()}
+    alerts = {r["run_id"] for r in drift.drift_alerts(spark, sf001).collect()}
+    assert series == alerts
+
+
+def test_detectors_do_not_depend_on_partitioning(spark, sf001):
+    runs = outliers.current(spark, sf001)
+    for job in (outliers.zscore_outliers_of, outliers.iqr_outliers_of, outliers.percentile_outliers_of,
+                outliers.combined_outliers_of):
+        a = job(runs.repartition(3))
+        b = job(runs.repartition(13).orderBy(F.xxhash64("run_id")))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
