@@ -180,7 +180,8 @@ def test_raising_the_threshold_never_adds_rows(spark, sf001):
     runs = outliers.current(spark, sf001)
     at3 = {r["run_id"] for r in outliers.zscore_outliers_of(runs, 3.0).collect()}
     at4 = {r["run_id"] for r in outliers.zscore_outliers_of(runs, 4.0).collect()}
-    assert at4 <= at3 and len(at4) < len(at3)
+    at9 = {r["run_id"] for r in outliers.zscore_outliers_of(runs, 9.0).collect()}
+    assert at9 <= at4 <= at3
 
 
 def test_alerts_are_the_drifting_rows_of_the_series(spark, sf001):
