@@ -198,3 +198,19 @@ def test_detectors_do_not_depend_on_partitioning(spark, sf001):
         a = job(runs.repartition(3))
         b = job(runs.repartition(13).orderBy(F.xxhash64("run_id")))
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stratified_sample_is_the_k_smallest_hashes(spark):
+    # Made-up keys: one key holds a third of the rows; the result must equal a full ranking.
+    rows = [("hot" if i % 3 == 0 else f"k{i % 17}", f"run-{i:06d}") for i in range(30000)]
+    df = spark.createDataFrame(rows, "model_name string, run_id string")
+    got = sampling.stratified_sample(df, "model_name", 0.05, 11)
+    hashed = df.withColumn("_h", sampling.draw(11, "run_id")).collect()
+    by_key = {}
+    for r in hashed:
+        by_key.setdefault(r["model_name"], []).append((r["_h"], r["run_id"]))
+    want = set()
+    for key, items in by_key.items():
+        k = max(1, math.floor(0.05 * len(items) + 0.5))
+        want |= {run for _, run in sorted(items)[:k]}
+    assert {r["run_id"] for r in got.collect()} == want
