@@ -105,15 +105,17 @@ def start_month_text(ts: str = "timestamp"):
 def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
     """Write current runs as Parquet partitioned by start month and model; report rows per partition.
 
-    Dynamic partition overwrite makes a rerun replace only the partitions it writes. Rows are
-    clustered by the partition columns first, so each task writes few files per partition.
+    Dynamic partition overwrite makes a rerun replace only the partitions it writes. The rebalance
+    hint clusters rows by the partition columns, so each task writes few files per partition, and
+    lets adaptive execution split a huge partition (one model in one month) over several tasks and
+    merge tiny ones.
     """
     runs = current_runs(spark, root).withColumns({
         "start_month": start_month_text(),
         "model_key": F.coalesce(model_key("model_name"), F.lit("unknown")),
     })
     folder = f"{run_folder(spark, 'write_runs_partitioned')}/runs"
-    (runs.repartition("start_month", "model_key").write.mode("overwrite")
+    (runs.hint("rebalance", "start_month", "model_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("start_month", "model_key").parquet(folder))
     written = spark.read.parquet(folder)
     return written.groupBy("start_month", F.col("model_key").alias("model_name")).agg(F.count(F.lit(1)).alias("rows"))
