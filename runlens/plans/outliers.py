@@ -106,6 +106,32 @@ def shared_stats(runs: DataFrame) -> dict:
     return global_stats(runs, metric_exprs(PROFILE_METRICS), SHARED_PROBS)
 
 
+def zscore_kept(threshold: float = Z_THRESHOLD) -> Column:
+    """Keep-condition of the z-score detector over a frame carrying the attached statistics."""
+    return any_true([zscore(e, F.col(f"{m}__mean"), F.col(f"{m}__stddev")) > threshold
+                     for m, e in metric_exprs(PROFILE_METRICS).items()])
+
+
+def fence_kept(k: float = 1.5) -> Column:
+    """Keep-condition of the Tukey-fence detector over a frame carrying the attached statistics."""
+    conds = []
+    for m, e in metric_exprs(FENCE_METRICS).items():
+        lo, hi = fences(F.col(f"{m}__{qcol(0.25)}"), F.col(f"{m}__{qcol(0.75)}"), k)
+        conds.append((e < lo) | (e > hi))
+    return any_true(conds)
+
+
+def percentile_kept(lower: float = 0.01, upper: float = 0.99) -> Column:
+    """Keep-condition of the percentile detector over a frame carrying the attached statistics."""
+    return any_true([(e < F.col(f"{m}__{qcol(lower)}")) | (e > F.col(f"{m}__{qcol(upper)}"))
+                     for m, e in metric_exprs(PROFILE_METRICS).items()])
+
+
+def combined_kept(s: DataFrame, min_score: int = 2) -> Column:
+    """Keep-condition of the combined report: at least ``min_score`` of the ten flags."""
+    return score(score_conditions(s)) >= min_score
+
+
 def zscore_outliers_of(runs: DataFrame, threshold: float = Z_THRESHOLD, stats: dict | None = None) -> DataFrame:
     """Runs with unrounded |z| > threshold on any of four metrics, worst cost z first."""
     z = add_zscores(runs, metric_exprs(PROFILE_METRICS), ZSCORE_NAMES, stats=stats)

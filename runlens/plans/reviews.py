@@ -23,27 +23,25 @@ def review_label_conflicts(spark: SparkSession, root: str) -> DataFrame:
         .select("run_id", "reviews", "verdicts", "kinds", "last_verdict"))
 
 
-DETECTORS = [
-    ("zscore", lambda runs, st: outliers.zscore_outliers_of(runs, stats=st)),
-    ("iqr", lambda runs, st: outliers.iqr_outliers_of(runs, stats=st)),
-    ("percentile", lambda runs, st: outliers.percentile_outliers_of(runs, stats=st)),
-    ("combined", lambda runs, st: outliers.combined_outliers_of(runs, stats=st)),
-]
+DETECTOR_NAMES = ["zscore", "iqr", "percentile", "combined"]
 
 
 def flagged_runs(runs: DataFrame) -> DataFrame:
-    """(detector, run_id) for every run each detector flags; one statistics pass serves all four."""
-    st = outliers.shared_stats(runs)
-    parts = [job(runs, st).select(F.lit(name).alias("detector"), "run_id") for name, job in DETECTORS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """(detector, run_id) for every run each detector flags.
+
+    One statistics pass serves all four detectors, and one pass over the runs evaluates all four
+    keep-conditions (the same ones the detector reports use) and explodes the names that hold.
+    """
+    with_st = runs.select("*", *[c.alias(k) for k, c in outliers.shared_stats(runs).items()])
+    conds = {"zscore": outliers.zscore_kept(), "iqr": outliers.fence_kept(),
+             "percentile": outliers.percentile_kept(), "combined": outliers.combined_kept(with_st)}
+    names = F.filter(F.array(*[F.when(conds[n], F.lit(n)) for n in DETECTOR_NAMES]), lambda x: x.isNotNull())
+    return with_st.select(F.explode(names).alias("detector"), "run_id")
 
 
 def per_detector(labelled: DataFrame, flags: DataFrame) -> DataFrame:
     """Every labelled run once per detector, with ``flagged`` telling whether that detector found it."""
-    names = F.array(*[F.lit(n) for n, _ in DETECTORS])
+    names = F.array(*[F.lit(n) for n in DETECTOR_NAMES])
     expanded = labelled.select("*", F.explode(names).alias("detector"))
     marks = flags.withColumn("flagged", F.lit(True))
     return expanded.join(marks, ["detector", "run_id"], "left").withColumn("flagged", F.coalesce("flagged", F.lit(False)))
