@@ -214,3 +214,16 @@ def test_stratified_sample_is_the_k_smallest_hashes(spark):
         k = max(1, math.floor(0.05 * len(items) + 0.5))
         want |= {run for _, run in sorted(items)[:k]}
     assert {r["run_id"] for r in got.collect()} == want
+
+
+def test_classifiers_meet_their_quality_bars(spark, sf001):
+    from runlens.sources.tables import run_reviews
+    probs = learned.anomaly_classifier(spark, sf001)
+    assert probs.count() == summaries.current_runs(spark, sf001).count()
+    report = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/runlens/anomaly_classifier/*/report")
+    assert min(r["value"] for p in report for r in spark.read.parquet(p).collect()) >= 0.85
+    kinds = learned.latest_reviews(run_reviews(spark, sf001)).where(
+        (F.col("verdict") == "anomaly") & F.col("kind").isNotNull()).select("run_id", "kind")
+    test = learned.cause_classifier(spark, sf001).join(kinds, "run_id").where(learned.is_test_run())
+    right = test.where(F.col("kind") == F.col("predicted_kind")).count()
+    assert right >= 0.8 * test.count() > 0
