@@ -227,3 +227,15 @@ def test_classifiers_meet_their_quality_bars(spark, sf001):
     test = learned.cause_classifier(spark, sf001).join(kinds, "run_id").where(learned.is_test_run())
     right = test.where(F.col("kind") == F.col("predicted_kind")).count()
     assert right >= 0.8 * test.count() > 0
+
+
+def test_trimming_over_collapsed_values_matches_row_form(spark, sf001):
+    runs = outliers.current(spark, sf001).select(*[F.col(m).cast("double").alias(m) for m in outliers.PROFILE_METRICS])
+    plain = robust.trimmed_stats(runs, outliers.PROFILE_METRICS)
+    long = runs.select(F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("x"))
+                                          for m in outliers.PROFILE_METRICS]))).where(F.col("x").isNotNull())
+    counted = robust.trimmed_stats_counted(long.groupBy("metric", "x").agg(F.count(F.lit(1)).alias("c")),
+                                           outliers.PROFILE_METRICS)
+    for a, b in zip(plain, counted):
+        assert a[:4] == b[:4]
+        assert math.isclose(a[4], b[4], rel_tol=1e-9) and math.isclose(a[5], b[5], rel_tol=1e-9)
