@@ -106,7 +106,7 @@ def trimmed_stats_counted(counts: DataFrame, metrics: list[str], threshold: floa
     return _trim_loop(metrics, round_stats, max_rounds)
 
 
-COLLAPSE_RATIO = 0.25
+COLLAPSE_RATIO = 0.1
 
 
 def iterative_trimmed_zscore(spark: SparkSession, root: str) -> DataFrame:
@@ -114,7 +114,7 @@ def iterative_trimmed_zscore(spark: SparkSession, root: str) -> DataFrame:
 
     One pass estimates the distinct (metric, value) pairs. Tracker metrics are rounded, so at scale
     the values collapse to a tiny (metric, value, count) table, which is stored and scanned by every
-    round; when the collapse would not shrink the values at least four times, the metric columns
+    round; when the collapse would not shrink the values at least ten times, the metric columns
     are stored and scanned instead. Either way the stored table cuts the lineage.
     """
     folder = run_folder(spark, "iterative_trimmed_zscore")
