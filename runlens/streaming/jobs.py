@@ -99,9 +99,20 @@ def upsert_runs(spark: SparkSession, feed: str, target: str, checkpoint: str, sc
                .option("checkpointLocation", checkpoint))
 
 
-def read_current_runs(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Merge on read: per run_id the stored row with the greatest ingested_at."""
-    return current_runs(read_log(spark, target, schema)).drop("batch_id")
+def read_current_runs(spark: SparkSession, target: str, schema: T.StructType,
+                      snapshot: str | None = None) -> DataFrame:
+    """Merge on read: per run_id the stored row with the greatest ingested_at.
+
+    With a ``snapshot`` written by ``compact_runs``, only log partitions newer than the snapshot are
+    read next to it (partition pruning on batch_id), so reads stay bounded as the log grows.
+    """
+    log = read_log(spark, target, schema)
+    if snapshot is None:
+        return current_runs(log).drop("batch_id")
+    snap = spark.read.parquet(snapshot)
+    through = snap.agg(F.max("through_batch")).first()[0]
+    newer = log.where(F.col("batch_id") > F.lit(through if through is not None else -1)).drop("batch_id")
+    return current_runs(snap.drop("through_batch").unionByName(newer))
 
 
 def compact_runs(spark: SparkSession, target: str, schema: T.StructType, snapshot: str) -> DataFrame:
