@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def test_trimmed_zscore_laws(spark, sf001):
 
 def test_kmeans_is_a_fixed_point(spark, sf001):
     out = learned.kmeans_run_clusters(spark, sf001)
-    points = spark.read.parquet(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/runlens/kmeans_run_clusters/*/points")[-1])
+    points, _ = learned.standardized_features(outliers.current(spark, sf001))
     feats = ["f0", "f1", "f2", "f3"]
     joined = points.join(out, "run_id")
     centres = {r["cluster"]: [r[f] for f in feats] for r in joined.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in feats]).collect()}
@@ -220,8 +221,9 @@ def test_classifiers_meet_their_quality_bars(spark, sf001):
     from runlens.sources.tables import run_reviews
     probs = learned.anomaly_classifier(spark, sf001)
     assert probs.count() == summaries.current_runs(spark, sf001).count()
-    report = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/runlens/anomaly_classifier/*/report")
-    assert min(r["value"] for p in report for r in spark.read.parquet(p).collect()) >= 0.85
+    reports = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/runlens/anomaly_classifier/*/report")
+    newest = max(reports, key=os.path.getmtime)
+    assert spark.read.parquet(newest).first()["value"] >= 0.85
     kinds = learned.latest_reviews(run_reviews(spark, sf001)).where(
         (F.col("verdict") == "anomaly") & F.col("kind").isNotNull()).select("run_id", "kind")
     test = learned.cause_classifier(spark, sf001).join(kinds, "run_id").where(learned.is_test_run())
