@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -12,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.llm.buckets import bucketed
 from runlens.llm.text import TextHasher, map_batches, signed, utf8
-from runlens.session import materialize, run_folder
+from runlens.session import materialize
 from runlens.sources.tables import read_table
 
 LENGTH = 200  # bytes of a repeat
@@ -65,8 +65,7 @@ class SuffixLevels:
     """
 
     def __init__(self, spark: SparkSession) -> None:
-        self.spark, self.folder = spark, run_folder(spark, "long_repeats")
-        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark = spark
         self.levels: list[tuple[int, DataFrame]] = []  # batches held and table, the largest first
         self.matches: list[DataFrame] = []
 
@@ -92,10 +91,7 @@ class SuffixLevels:
         return reduce(DataFrame.unionByName, self.matches)
 
     def _sorted(self, suffixes: DataFrame) -> DataFrame:
-        name = f"suffixes_{uuid.uuid4().hex}"
-        (suffixes.repartition(self.buckets, "gram").sortWithinPartitions("gram", "region")
-         .write.bucketBy(self.buckets, "gram").sortBy("gram").option("path", f"{self.folder}/{name}").saveAsTable(name))
-        return self.spark.table(name)
+        return bucketed(suffixes, "gram", "long_repeats")
 
 
 def find_repeats(texts: DataFrame, batches: int = BATCHES) -> DataFrame:
