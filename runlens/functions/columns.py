@@ -28,14 +28,19 @@ def nan_to_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+def trimmed(c: str | Column) -> Column:
+    """The text without white space of any kind around it."""
+    return F.regexp_replace(col_of(c), r"^[\p{javaWhitespace}\p{Z}]+|[\p{javaWhitespace}\p{Z}]+$", "")
+
+
 def model_key(c: str | Column = "model_name") -> Column:
     """Grouping key for model names: outer white space removed, lower case; NULL stays NULL."""
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(trimmed(c))
 
 
 def metric_key(c: str | Column = "metric_name") -> Column:
     """Normalized metric name: outer white space removed, lower case."""
-    return F.lower(F.trim(col_of(c)))
+    return F.lower(trimmed(c))
 
 
 def parse_start_time(c: str | Column = "timestamp") -> Column:

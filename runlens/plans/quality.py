@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runlens.functions.shipping import ship_by_value
-from runlens.functions.columns import model_key, month_start, names_where, nan_to_null, parse_start_time
+from runlens.functions.columns import model_key, month_start, names_where, nan_to_null, parse_start_time, trimmed
 from runlens.plans.outliers import current
 from runlens.plans.summaries import current_runs
 from runlens.session import run_folder
@@ -76,9 +76,9 @@ def quarantine_invalid_runs(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine").select("run_id", "reasons")
 
 
-# Dash and hyphen characters that become '-': Unicode class Pd, plus the soft hyphen (U+00AD)
-# and the hyphen bullet (U+2043), which Unicode files under other classes.
-DASHES = r"[\p{Pd}\x{00AD}\x{2043}]"
+# Dash and hyphen characters that become '-': Unicode class Pd, plus those that Unicode files under
+# other classes: soft hyphen, hyphen bullet, swung dash, minus sign, superscript and subscript minus.
+DASHES = r"[\p{Pd}\x{00AD}\x{2043}\x{2053}\x{2212}\x{207B}\x{208B}]"
 
 
 @F.pandas_udf(T.StringType())
@@ -90,7 +90,7 @@ def nfkc(names: pd.Series) -> pd.Series:
 def normalized_name(c: Column) -> Column:
     """NFKC text with every dash turned into '-', outer white space removed, lower case."""
     dashed = F.regexp_replace(nfkc(c), DASHES, "-")
-    return F.lower(F.regexp_replace(dashed, r"^\s+|\s+$", ""))
+    return F.lower(trimmed(dashed))
 
 
 def normalize_model_names(spark: SparkSession, root: str) -> DataFrame:

@@ -41,8 +41,10 @@ def _trim_loop(metrics: list[str], round_stats, max_rounds: int) -> list[tuple]:
                 st["done"] = True
             else:
                 st["conds"].append((mean, sd))
-    return [(m, len(state[m]["conds"]) if state[m]["done"] else len(state[m]["conds"]) - 1,
-             state[m]["n0"] - state[m]["n"], state[m]["n"], state[m]["mean"], state[m]["sd"]) for m in metrics]
+    open_metrics = [m for m in metrics if not state[m]["done"]]
+    if open_metrics:
+        raise RuntimeError(f"values of {open_metrics} are still being removed after {max_rounds} rounds")
+    return [(m, len(state[m]["conds"]), state[m]["n0"] - state[m]["n"], state[m]["n"], state[m]["mean"], state[m]["sd"]) for m in metrics]
 
 
 def _kept(x: Column, conds: list[tuple[float, float]], threshold: float) -> Column:

@@ -117,7 +117,7 @@ def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
     folder = f"{run_folder(spark, 'write_runs_partitioned')}/runs"
     (runs.hint("rebalance", "start_month", "model_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("start_month", "model_key").parquet(folder))
-    written = spark.read.parquet(folder)
+    written = spark.read.schema(runs.schema).parquet(folder)  # else Spark guesses types from the partition names
     return written.groupBy("start_month", F.col("model_key").alias("model_name")).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import (any_true, hours_between, model_key, month_start, nan_to_null,
+from runlens.functions.columns import (finite_or_null, any_true, hours_between, model_key, month_start, nan_to_null,
                                        parse_start_time, round_half_away, yes_no)
 from runlens.operators.detect import fences, with_stats, zscore
 from runlens.operators.quantiles import join_on_keys, metric_summary, qcol
@@ -49,6 +49,24 @@ def zscore_by_model(spark: SparkSession, root: str) -> DataFrame:
             .select("run_id", "model_name", *[round_half_away(z, 2).alias(n) for n, z in zs.items()]))
 
 
+def cost_zscore_by_framework(spark: SparkSession, root: str) -> DataFrame:
+    """Runs whose cost has a z-score above 3 within their own framework; NULL is a framework too."""
+    runs = current(spark, root).select("run_id", "framework", finite_or_null("cost_usd").alias("cost_usd"))
+    s = with_stats(runs, {"cost_usd": F.col("cost_usd")}, group_cols=["framework"])
+    z = zscore(F.col("cost_usd"), F.col("cost_usd__mean"), F.col("cost_usd__stddev"))
+    return s.where(z > Z_THRESHOLD).select("run_id", "framework", "cost_usd", round_half_away(z, 2).alias("cost_zscore"))
+
+
+COST_ZSCORE_BY_FRAMEWORK_SQL = """
+WITH cur AS (SELECT run_id, framework, CASE WHEN isfinite(cost_usd) THEN cost_usd END AS cost_usd
+             FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS version_rank FROM training_runs)
+             WHERE version_rank = 1),
+s AS (SELECT framework, avg(cost_usd) AS m, stddev_samp(cost_usd) AS sd FROM cur GROUP BY framework)
+SELECT run_id, cur.framework, cost_usd, round(abs(cost_usd - m) / sd, 2) AS cost_zscore
+FROM cur JOIN s ON cur.framework IS NOT DISTINCT FROM s.framework WHERE sd > 0 AND abs(cost_usd - m) / sd > 3
+"""
+
+
 def iqr_outliers_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Runs outside their own model's Tukey fences on cost, training hours or dataset size."""
     runs = keyed(current(spark, root))

@@ -43,6 +43,10 @@ def run_metrics(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_metrics")
 
 
+def run_epochs(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "run_epochs")
+
+
 def run_upload_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_upload_lines")
 

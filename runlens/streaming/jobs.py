@@ -70,6 +70,15 @@ def batch_log_writer(target: str, prepare: Callable[[DataFrame], DataFrame]) ->
     return write
 
 
+def read_once(spark: SparkSession, target: str, schema: T.StructType, key: list[str]) -> DataFrame:
+    """The rows of a batch log with repeated deliveries merged: one row per ``key`` over all batches.
+
+    Copies are identical, so any one serves. Merging on read needs no watermark, hence no row is
+    lost however late its file lands.
+    """
+    return read_log(spark, target, schema).drop("batch_id").dropDuplicates(key)
+
+
 def read_log(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
     return spark.read.schema(full).parquet(target)
@@ -77,17 +86,13 @@ def read_log(spark: SparkSession, target: str, schema: T.StructType) -> DataFram
 
 # ---------------------------------------------------------------- metric event ingest
 
-def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
-                         dedupe_delay: str = "1 hour") -> None:
-    """Append metric events to a Parquet sink, dropping repeated deliveries of a metric_id.
+def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+    """Append metric events to a batch log; ``read_once`` on metric_id merges repeated deliveries.
 
-    Repeated deliveries are identical, received_at included, so deduplicating on (metric_id,
-    received_at) under a watermark on received_at is exact while keeping the dedupe state bounded
-    to the watermark delay.
+    Copies that land together are dropped before they are written.
     """
-    events = deduped(read_feed(spark, feed, schema), "metric_id", "received_at", dedupe_delay)
-    run_to_end(events.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-               .outputMode("append"))
+    writer = batch_log_writer(sink, lambda batch: batch.dropDuplicates(["metric_id"]))
+    run_to_end(read_feed(spark, feed, schema).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- run upserts
@@ -141,17 +146,28 @@ def store_baseline(runs: DataFrame, cutoff: str, folder: str) -> DataFrame:
 
 
 def zscore_alerts(spark: SparkSession, feed: str, baseline: DataFrame, cutoff: str, sink: str, checkpoint: str,
-                  schema: T.StructType, dedupe_delay: str = "1 hour") -> None:
-    """Alert on each distinct run report ingested from ``cutoff`` on whose z-score exceeds 3."""
+                  schema: T.StructType) -> None:
+    """Alert on each run report ingested from ``cutoff`` on whose z-score exceeds 3; see ``read_reports``."""
     lit = stat_literal_map(baseline)
-    rows = (deduped(read_feed(spark, feed, schema), "run_id", "ingested_at", dedupe_delay)
-            .where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz")))
+    rows = read_feed(spark, feed, schema).where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     zs = [zscore(e, lit[f"{m}__mean"], lit[f"{m}__stddev"]) for m, e in metric_exprs(PROFILE_METRICS).items()]
     top = F.array_max(F.filter(F.array(*zs), lambda z: z.isNotNull()))
     alerts = rows.select("run_id", "ingested_at", top.alias("_z")).where(F.col("_z") > 3).select(
         "run_id", "ingested_at", F.round("_z", 2).alias("max_zscore"))
-    run_to_end(alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-               .outputMode("append"))
+    run_to_end(alerts.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
+               .option("checkpointLocation", checkpoint))
+
+
+REPORT_KEY = ["run_id", "ingested_at"]
+ZSCORE_ALERTS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
+                              T.StructField("max_zscore", T.DoubleType())])
+RULE_ALERTS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
+                            T.StructField("rules", T.ArrayType(T.StringType()))])
+
+
+def read_reports(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The alerts of a report stream (``ZSCORE_ALERTS`` or ``RULE_ALERTS``), one per distinct report."""
+    return read_once(spark, sink, schema, REPORT_KEY)
 
 
 # ---------------------------------------------------------------- rule alerts
@@ -165,15 +181,13 @@ def rule_checks() -> dict[str, Column]:
             "tiny_dataset": F.col("dataset_size") < 100, "high_cost": cost > 1500, "long_training": hours > 100}
 
 
-def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
-                dedupe_delay: str = "1 hour") -> None:
-    """Alert once per distinct run report breaking a domain rule, listing the broken rules."""
+def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+    """Alert on each run report breaking a domain rule, listing the broken rules; see ``read_reports``."""
     checks = rule_checks()
     names = F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in RULE_NAMES]), lambda x: x.isNotNull())
-    alerts = (deduped(read_feed(spark, feed, schema), "run_id", "ingested_at", dedupe_delay)
-              .select("run_id", "ingested_at", names.alias("rules")).where(F.size("rules") > 0))
-    run_to_end(alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-               .outputMode("append"))
+    alerts = read_feed(spark, feed, schema).select("run_id", "ingested_at", names.alias("rules")).where(F.size("rules") > 0)
+    run_to_end(alerts.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
+               .option("checkpointLocation", checkpoint))
 
 
 # ---------------------------------------------------------------- drift in arrival order (stateful)
@@ -256,11 +270,11 @@ def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, la
                        "events", "mean_value", "min_value", "max_value"))
     run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_log_writer(target, lambda b: b))
                .option("checkpointLocation", f"{checkpoint}/windows"))
-    late = deduped(feed_rows, "metric_id", "received_at", "1 hour").where(~on_time()).select(
+    late = feed_rows.where(~on_time()).select(
         "metric_id", "run_id", "metric_name", "logged_at", "received_at",
         hours_between(F.col("received_at"), F.col("logged_at")).alias("lag_hours"))
-    run_to_end(late.writeStream.format("parquet").option("path", late_sink)
-               .option("checkpointLocation", f"{checkpoint}/late").outputMode("append"))
+    run_to_end(late.writeStream.foreachBatch(batch_log_writer(late_sink, lambda batch: batch.dropDuplicates(["metric_id"])))
+               .option("checkpointLocation", f"{checkpoint}/late"))
 
 
 def read_windows(spark: SparkSession, target: str, final_only: bool = False,

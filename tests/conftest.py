@@ -11,7 +11,7 @@ import pytest
 
 from runlens.session import build_session
 
-TABLES = ["training_runs", "run_metrics", "run_upload_lines", "model_registry", "run_reviews"]
+TABLES = ["training_runs", "run_metrics", "run_upload_lines", "model_registry", "run_reviews", "run_epochs"]
 
 
 def data_root(sf: str) -> str:
