@@ -8,7 +8,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm.components import connected_components
@@ -20,7 +20,7 @@ from runlens.sources.tables import read_table
 ROWS = 6
 # The chance that a pair right at the threshold shares no band.
 MISS = 1e-6
-# Groups beyond this size are compared block by block, each pair of blocks in a task of its own.
+# Documents of a candidate group that are compared with each other at once.
 BLOCK = 500
 
 
@@ -95,7 +95,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
     Equal sets are one vertex. Sets that share a band of their signatures form candidate groups,
     and inside those every link is decided on the full sets, by blocks when a group is large; only
-    a tree of links leaves a block, never all pairs.
+    links to the first document reached leave a block, never all pairs.
 
     A text shorter than a shingle is one shingle; NULL and blank texts have none and are linked
     with nothing. Rows that repeat a doc_id share its component. A NULL doc_id never names a
@@ -135,17 +135,42 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
 
 
 def confirm_links(texts: DataFrame, candidates: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect what similar texts connect, inside each group of ``candidates``."""
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    """Links (a, b) that connect what similar texts connect, inside each group of ``candidates``.
+
+    A group is dealt into shares, and its first document joins each of them. Members that a share
+    connects with the first document are connected with each other, so their pairs need no look.
+    Only the others are then compared with the whole group. A group of near copies of any size
+    thus costs as much as its members, not as its pairs.
+    """
+    spark = texts.sparkSession
     sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    mine = F.pmod(F.xxhash64("vertex"), blocks).cast("int")
-    dealt = (candidates.join(sizes, "component").withColumn("mine", mine)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-             .select("vertex", "component", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
-    # With more than one block, each block also meets itself inside every pair.
-    dealt = dealt.join(sizes, "component").filter((F.col("i") != F.col("j")) | (F.col("members") <= BLOCK)).drop("members")
-    one_each = texts.join(candidates.select("vertex"), F.col("doc_id") == F.col("vertex")).dropDuplicates(["vertex"])
-    rows = (one_each.select("vertex", "bytes").join(dealt, "vertex").select("component", "i", "j", "vertex", "bytes")
+    sized = candidates.join(sizes, "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    shares = F.when(F.col("vertex") == F.col("component"), every).otherwise(F.array(_block("blocks")))
+    near = materialize(_linked(texts, sized.select("vertex", "component", F.explode(shares).alias("i"), F.lit(0).alias("j")), size, percent),
+                       spark, "near_duplicates", "near")
+
+    reached = near.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
+    apart = (sized.filter("blocks > 1 AND vertex <> component").join(reached, ["vertex", "component"], "left_anti"))
+    counts = apart.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("rows"))
+    apart = materialize(apart.join(counts, "component"), spark, "near_duplicates", "apart")
+    if apart.isEmpty():
+        return near
+    whole = sized.join(apart.select("component", "rows").distinct(), "component")
+    cells = (apart.select("vertex", "component", _block("rows").alias("i"), F.explode(every).alias("j"))
+             .union(whole.select("vertex", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), _block("blocks").alias("j"))))
+    return near.union(_linked(texts, cells.distinct(), size, percent))
+
+
+def _block(count: str) -> Column:
+    return F.pmod(F.xxhash64("vertex"), F.col(count)).cast("int")
+
+
+def _linked(texts: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
+    """For each cell (component, i, j) of vertices: links (a, b) from a vertex to the first that it is connected to."""
+    wanted = cells.select("vertex").distinct()
+    one_each = texts.join(wanted, F.col("doc_id") == F.col("vertex")).dropDuplicates(["vertex"])
+    rows = (one_each.select("vertex", "bytes").join(cells, "vertex").select("component", "i", "j", "vertex", "bytes")
             .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "vertex"))
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -81,6 +81,18 @@ def near_rows():
     return [row for row in odd_texts() if row[0] is not None] + near
 
 
+def test_chain_of_near_duplicates_is_one_component(spark, monkeypatch):
+    """Each text is similar to the next ones only, so most members never meet the first one."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3)
+    words = prose(8, 260).split()
+    places = random.Random(3).sample(range(30), 30)
+    rows = [(10 + place, " ".join(words[4 * i : 4 * i + 120]), "a") for i, place in enumerate(places)]
+    candidates = spark.createDataFrame([(row[0], 10) for row in rows], "vertex long, component long")
+    texts = documents(spark, rows, clash=False).select("doc_id", F.col("text").cast("binary").alias("bytes"))
+    links = [tuple(r) for r in near_duplicates.confirm_links(texts, candidates, 5, 80).collect()]
+    assert joined(links) == {row[0]: 10 for row in rows}
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 4])
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block, size, percent):
