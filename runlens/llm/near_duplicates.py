@@ -141,13 +141,19 @@ def confirm_links(texts: DataFrame, candidates: DataFrame, size: int, percent: i
     connects with the first document are connected with each other, so their pairs need no look.
     Only the others are then compared with the whole group. A group of near copies of any size
     thus costs as much as its members, not as its pairs.
+
+    The candidates are stored first, so that Spark knows their size when it plans how to find their
+    texts, which are cut out of the table once.
     """
     spark = texts.sparkSession
-    sizes = candidates.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    sized = candidates.join(sizes, "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK).cast("int"))
+    candidates = materialize(candidates, spark, "near_duplicates", "candidates")
+    blocks = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sized = materialize(candidates.join(blocks, "component"), spark, "near_duplicates", "sized")
+    members = materialize(texts.join(candidates.select("vertex"), F.col("doc_id") == F.col("vertex")).select("vertex", "bytes")
+                          .dropDuplicates(["vertex"]), spark, "near_duplicates", "members")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     shares = F.when(F.col("vertex") == F.col("component"), every).otherwise(F.array(_block("blocks")))
-    near = materialize(_linked(texts, sized.select("vertex", "component", F.explode(shares).alias("i"), F.lit(0).alias("j")), size, percent),
+    near = materialize(_linked(members, sized.select("vertex", "component", F.explode(shares).alias("i"), F.lit(0).alias("j")), size, percent),
                        spark, "near_duplicates", "near")
 
     reached = near.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
@@ -159,18 +165,16 @@ def confirm_links(texts: DataFrame, candidates: DataFrame, size: int, percent: i
     whole = sized.join(apart.select("component", "rows").distinct(), "component")
     cells = (apart.select("vertex", "component", _block("rows").alias("i"), F.explode(every).alias("j"))
              .union(whole.select("vertex", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), _block("blocks").alias("j"))))
-    return near.union(_linked(texts, cells.distinct(), size, percent))
+    return near.union(_linked(members, cells.distinct(), size, percent))
 
 
 def _block(count: str) -> Column:
     return F.pmod(F.xxhash64("vertex"), F.col(count)).cast("int")
 
 
-def _linked(texts: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
+def _linked(members: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
     """For each cell (component, i, j) of vertices: links (a, b) from a vertex to the first that it is connected to."""
-    wanted = cells.select("vertex").distinct()
-    one_each = texts.join(wanted, F.col("doc_id") == F.col("vertex")).dropDuplicates(["vertex"])
-    rows = (one_each.select("vertex", "bytes").join(cells, "vertex").select("component", "i", "j", "vertex", "bytes")
+    rows = (members.join(cells, "vertex").select("component", "i", "j", "vertex", "bytes")
             .repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "vertex"))
 
     def confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
