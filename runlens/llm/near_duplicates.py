@@ -191,7 +191,8 @@ def _linked(members: DataFrame, cells: DataFrame, size: int, percent: int) -> Da
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates (five words, 80 %), with all its columns."""
-    dropped = group_near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = materialize(group_near_duplicates(docs).filter("NOT kept").select(F.col("doc_id").alias("_dropped")).distinct(),
+                          docs.sparkSession, "near_duplicates", "dropped")  # of a known size when its join is planned
     return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
 
 
