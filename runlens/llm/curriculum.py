@@ -115,4 +115,4 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the words that the mix takes of it, by training position."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", n_words().alias("size"))
     placed = place_documents(materialize(docs, spark, "curriculum", "sizes"))
-    return placed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy("positions")
+    return placed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy("positions", "doc_id")
