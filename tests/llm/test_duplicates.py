@@ -168,6 +168,13 @@ def test_shared_passages_are_found_and_others_left_alone(spark):
         assert all(abs(p.start - 90) < 5 and abs(p.end - 160) < 5 and p.similarity >= 0.8 for p in found)
 
 
+def test_every_shared_passage_of_two_documents_is_listed(spark):
+    one, two = prose(51, 80), prose(52, 70)
+    rows = [(1, f"{one} {prose(61, 60)} {two}", "a"), (2, f"{one} {prose(62, 60)} {two} {prose(63, 30)} {two}", "a")]
+    got = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in passages.find_passages(documents(spark, rows)).collect()}
+    assert got == {1: [(0, 80), (140, 210)], 2: [(0, 80), (140, 210), (240, 310)]}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates.group_copies, near_duplicates.group_near_duplicates,
                                       long_repeats.remove_repeats, passages.find_passages])
 def test_empty_tables_give_empty_results(spark, operator):
