@@ -67,7 +67,7 @@ def compose(*parts: Transducer) -> Transducer:
 
 # Only insults and threats count; each of the others changes what they count for, up to the clause's end.
 HARM = Transducer({(0, s): (0, float(s in ("insult", "threat"))) for s in SYMBOLS})
-TARGETED = Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5), (0, "threat"): (0, 0.0), (1, "end"): (0, 1.0)})
+TARGETED = Transducer({(0, "target"): (1, 1.0), (1, "insult"): (1, 1.5), (1, "end"): (0, 1.0)})
 REPORTED = Transducer({(0, "report"): (1, 1.0), (1, "insult"): (1, 0.6), (1, "threat"): (1, 0.6), (1, "end"): (0, 1.0)})
 # A negation reaches over three words.
 NEGATED = Transducer({(0, "negation"): (3, 1.0)} | {(n, s): (n - 1, 1.0) for n in (1, 2, 3) for s in SYMBOLS}
@@ -106,7 +106,10 @@ class ToxicityModel:
         return best if best >= MIN_LOG_ODDS else 0.0
 
     def features(self, text: str, memo: dict[str, tuple[str, float]], own: int | None = None) -> tuple[float, ...]:
-        """Of the clauses' scores: the sum, the largest, the number above 0, and the sum per word."""
+        """Of the clauses' scores: the sum, the largest, the number above 0, and the sum per word.
+
+        Threats are held until their clause ends; they count if it names a target before or after them.
+        """
         tokens = WORDS.findall(text.lower())
         for word in set(tokens).difference(memo):
             if not word[0].isalpha():
@@ -117,15 +120,23 @@ class ToxicityModel:
                 strength = self.strength(word, own)
                 memo[word] = ("insult" if strength else "other", strength)
         found = [memo[word] for word in tokens]
-        moves, state, clause, scores = GRAMMAR.moves, 0, 0.0, []
+        moves, state, clause, threats, targeted, scores = GRAMMAR.moves, 0, 0.0, 0.0, False, []
+        found.append(("end", 0.0))
         for symbol, strength in found:
             state, factor = moves[state, symbol]
-            clause += factor * strength
-            if symbol == "end" and clause:
-                scores.append(clause)
-                clause = 0.0
-        if clause:
-            scores.append(clause)
+            if factor:
+                if symbol == "threat":
+                    threats += factor * strength
+                else:
+                    clause += factor * strength
+            elif symbol == "target":
+                targeted = True
+            elif symbol == "end":
+                if targeted:
+                    clause += threats
+                if clause:
+                    scores.append(clause)
+                clause, threats, targeted = 0.0, 0.0, False
         total = sum(scores)
         return (math.log1p(total), math.log1p(max(scores, default=0.0)), math.log1p(len(scores)),
                 math.log1p(100 * total / (len(tokens) + 20)))
