@@ -175,6 +175,16 @@ def test_every_shared_passage_of_two_documents_is_listed(spark):
     assert got == {1: [(0, 80), (140, 210)], 2: [(0, 80), (140, 210), (240, 310)]}
 
 
+def test_passages_are_found_beside_common_wording(spark):
+    common = prose(70, 24)
+    rows = []
+    for pair in range(60):
+        shared = f"{prose(700 + pair, 13)} {common} {prose(800 + pair, 13)}"
+        rows += [(2 * pair + i, f"{prose(1000 + 2 * pair + i, 40)} {shared} {prose(2000 + 2 * pair + i, 40)}", "a") for i in (0, 1)]
+    got = {r.doc_id: {p.other_doc_id for p in r.passages} for r in passages.find_passages(documents(spark, rows)).collect()}
+    assert got == {i: {i ^ 1} for i in range(120)}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates.group_copies, near_duplicates.group_near_duplicates,
                                       long_repeats.remove_repeats, passages.find_passages])
 def test_empty_tables_give_empty_results(spark, operator):
