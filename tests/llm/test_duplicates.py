@@ -185,6 +185,16 @@ def test_passages_are_found_beside_common_wording(spark):
     assert got == {i: {i ^ 1} for i in range(120)}
 
 
+@pytest.mark.parametrize("place", [20, 30, 45])
+def test_passages_with_inserted_or_deleted_words_are_found(spark, place):
+    words = prose(71, 60).split(" ")
+    texts = [words, words[:place] + ["inserted"] + words[place:], words[:place] + words[place + 1 :]]
+    for other in texts[1:]:
+        rows = [(i, f"{prose(90 + i, 50)} {' '.join(text)} {prose(95 + i, 50)}", "a") for i, text in enumerate((words, other))]
+        got = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in passages.find_passages(documents(spark, rows)).collect()}
+        assert got == {0: [(50, 110)], 1: [(50, 50 + len(other))]}
+
+
 @pytest.mark.parametrize("operator", [exact_duplicates.group_copies, near_duplicates.group_near_duplicates,
                                       long_repeats.remove_repeats, passages.find_passages])
 def test_empty_tables_give_empty_results(spark, operator):
