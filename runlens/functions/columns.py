@@ -104,15 +104,6 @@ def micros_to_ntz(c: str | Column) -> Column:
     return F.timestamp_add("MICROSECOND", col_of(c), epoch_ntz())
 
 
-def event_time(c: str | Column) -> Column:
-    """A TIMESTAMP whose UTC clock reads the NTZ value, for watermarks and event-time windows.
-
-    Casting NTZ to TIMESTAMP would go through the session zone, which skips or repeats wall-clock
-    hours at daylight-saving changes and shifts hour windows in zones with half-hour offsets.
-    """
-    return F.timestamp_micros(ntz_micros(c))
-
-
 def hours_between(later: Column, earlier: Column) -> Column:
     """(later - earlier) in hours as DOUBLE for TIMESTAMP_NTZ values, exact to the microsecond."""
     return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(3.6e9)

@@ -14,22 +14,22 @@ to its own size, never to the size of the table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from runlens.functions.columns import (event_time, finite_or_null, hours_between, metric_key, micros_to_ntz, model_key,
-                                       nan_to_null)
+from runlens.functions.columns import (finite_or_null, hours_between, metric_key, micros_to_ntz, model_key, nan_to_null,
+                                       ntz_micros)
 from runlens.functions.shipping import ship_by_value
 from runlens.operators.detect import stat_literal_map, zscore
 from runlens.operators.quantiles import metric_summary, wide_stats
 from runlens.operators.score import first_cause, score
+from runlens.operators.series import with_preceding
 from runlens.operators.versions import current_runs, latest_per_key
 from runlens.plans.outliers import PROFILE_METRICS, cause_rules, clean_values, metric_exprs, score_conditions
+from runlens.session import materialize
 
 ship_by_value(__name__)
 
@@ -40,16 +40,6 @@ def read_feed(spark: SparkSession, folder: str, schema: T.StructType, files_per_
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def deduped(stream: DataFrame, key: str, time_col: str, delay: str) -> DataFrame:
-    """Drop repeated deliveries: rows equal in (key, time_col), under a watermark on time_col.
-
-    Watermarks need a TIMESTAMP column, so the zone-free time is mirrored into ``_et_<col>``.
-    """
-    et = f"_et_{time_col}"
-    return (stream.withColumn(et, event_time(time_col)).withWatermark(et, delay)
-            .dropDuplicates([key, et]).drop(et))
-
-
 def run_to_end(writer) -> None:
     """Start a configured ``writeStream``, consume everything that has landed, then stop."""
     query = writer.trigger(availableNow=True).start()
@@ -190,56 +180,41 @@ def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, sche
                .option("checkpointLocation", checkpoint))
 
 
-# ---------------------------------------------------------------- drift in arrival order (stateful)
+# ---------------------------------------------------------------- drift in order of ingestion
 
-DRIFT_OUT = T.StructType([
+DRIFT_RUNS = T.StructType([
     T.StructField("run_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
     T.StructField("model_name", T.StringType()), T.StructField("accuracy", T.DoubleType()),
-    T.StructField("prev_accuracy", T.DoubleType()),
 ])
-DRIFT_STATE = T.StructType([T.StructField("has_prev", T.BooleanType()), T.StructField("prev_accuracy", T.DoubleType())])
-
-
-def drift_step(threshold: float):
-    """Per-model state function: compare each kept run with the model's previous kept run."""
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        has_prev, prev = (state.get if state.exists else (False, None))
-        rows = pd.concat(list(batches), ignore_index=True).sort_values(["ingested_at", "run_id"], kind="stable")
-        out = []
-        for rec in rows.itertuples(index=False):
-            acc = None if pd.isna(rec.accuracy) else float(rec.accuracy)
-            if has_prev and acc is not None and prev is not None and abs(acc - prev) > threshold:
-                out.append((rec.run_id, rec.ingested_at, key[0], acc, prev))
-            has_prev, prev = True, acc
-        state.update((has_prev, prev))
-        yield pd.DataFrame(out, columns=[f.name for f in DRIFT_OUT.fields])
-    return step
-
-
-def drift_alerts_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
-                        threshold: float = 0.1, dedupe_delay: str = "1 hour") -> None:
-    """Alert when a model's accuracy jumps by more than ``threshold`` from its previous completed run.
-
-    The per-model state is one (seen, last accuracy) pair, kept in the state store across
-    restarts. Runs are compared in (ingested_at, run_id) order: the feed lands in ingested_at order
-    and each micro-batch's rows of a model are sorted before stepping through them.
-    """
-    kept = (deduped(read_feed(spark, feed, schema), "run_id", "ingested_at", dedupe_delay)
-            .where(F.col("status") == "completed")
+
+
+def drift_alerts_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+    """Log the completed runs of each batch with their accuracy; see ``read_drift_alerts``."""
+    kept = (read_feed(spark, feed, schema).where(F.col("status") == "completed")
             .select("run_id", "ingested_at", model_key("model_name").alias("model_name"),
                     nan_to_null("accuracy").alias("accuracy")))
-    alerts = kept.groupBy("model_name").applyInPandasWithState(
-        drift_step(threshold), DRIFT_OUT, DRIFT_STATE, "append", GroupStateTimeout.NoTimeout)
-    run_to_end(alerts.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-               .outputMode("append"))
+    run_to_end(kept.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
+               .option("checkpointLocation", checkpoint))
+
+
+def read_drift_alerts(spark: SparkSession, sink: str, threshold: float = 0.1) -> DataFrame:
+    """Runs whose accuracy differs by more than ``threshold`` from their model's previous completed run.
+
+    Runs are compared in (ingested_at, run_id) order over all batches, so a report that lands late
+    takes its place in the series, and the run after it is compared with it.
+    """
+    runs = read_once(spark, sink, DRIFT_RUNS, REPORT_KEY)
+    series = with_preceding(runs, ["model_name"], ["ingested_at", "run_id"], F.to_date("ingested_at"), 1,
+                            lambda w: {"prev_accuracy": F.lag("accuracy").over(w)})
+    return (series.where(F.abs(F.col("accuracy") - F.col("prev_accuracy")) > threshold)
+            .select("run_id", "ingested_at", "model_name", "accuracy", "prev_accuracy"))
 
 
 # ---------------------------------------------------------------- hourly metric windows
 
-WINDOW_OUT = T.StructType([
-    T.StructField("metric_name", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("events", T.LongType()), T.StructField("mean_value", T.DoubleType()),
-    T.StructField("min_value", T.DoubleType()), T.StructField("max_value", T.DoubleType()),
+WINDOW_EVENTS = T.StructType([
+    T.StructField("metric_id", T.LongType()), T.StructField("metric_name", T.StringType()),
+    T.StructField("logged_at", T.TimestampNTZType()), T.StructField("value", T.DoubleType()),
 ])
 
 
@@ -248,27 +223,11 @@ def on_time(max_lag_hours: float = 24.0) -> Column:
 
 
 def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, late_sink: str, checkpoint: str,
-                                 schema: T.StructType, lateness: str = "25 hours") -> None:
-    """Hourly tumbling-window statistics per metric by log time; late events go to a side sink.
-
-    Window state is bounded by a watermark on logged_at. Because the feed lands in received_at order
-    and on-time events are logged at most 24 hours before they arrive, a 25-hour watermark delay
-    never drops an on-time event. Changed windows are upserted each batch into a log-structured
-    table (a window is final once the watermark has passed its end).
-    """
+                                 schema: T.StructType) -> None:
+    """Log the on-time events of each batch for ``read_windows``; late events go to a side sink."""
     feed_rows = read_feed(spark, feed, schema).withColumn("metric_name", metric_key("metric_name"))
-    fin = finite_or_null("value")
-    # One watermark (on log time) bounds both the dedupe state and the window state; copies of an
-    # event are identical, so (metric_id, log time) identifies a delivery.
-    windows = (feed_rows.where(on_time()).withColumn("_et_logged", event_time("logged_at"))
-               .withWatermark("_et_logged", lateness)
-               .dropDuplicates(["metric_id", "_et_logged"])
-               .groupBy("metric_name", F.window("_et_logged", "1 hour").alias("w"))
-               .agg(F.count(F.lit(1)).alias("events"), F.avg(fin).alias("mean_value"),
-                    F.min(fin).alias("min_value"), F.max(fin).alias("max_value"))
-               .select("metric_name", micros_to_ntz(F.unix_micros(F.col("w.start"))).alias("window_start"),
-                       "events", "mean_value", "min_value", "max_value"))
-    run_to_end(windows.writeStream.outputMode("update").foreachBatch(batch_log_writer(target, lambda b: b))
+    events = feed_rows.where(on_time()).select("metric_id", "metric_name", "logged_at", finite_or_null("value").alias("value"))
+    run_to_end(events.writeStream.foreachBatch(batch_log_writer(target, lambda batch: batch.dropDuplicates(["metric_id"])))
                .option("checkpointLocation", f"{checkpoint}/windows"))
     late = feed_rows.where(~on_time()).select(
         "metric_id", "run_id", "metric_name", "logged_at", "received_at",
@@ -279,21 +238,27 @@ def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, la
 
 def read_windows(spark: SparkSession, target: str, final_only: bool = False,
                  lateness_hours: float = 25.0) -> DataFrame:
-    """Latest version of each (metric_name, window_start) written by the window job.
+    """Hourly tumbling-window statistics per metric by log time, over the events of all batches.
 
-    With ``final_only`` only windows that no on-time event can still change are returned: those
-    ending before the latest logged hour minus the lateness, the same rule as the watermark.
+    Events are merged on read, so an on-time event counts in whatever order its file lands. With
+    ``final_only`` only windows that no on-time event of an ordered feed can still change are
+    returned: those ending before the latest logged hour minus the lateness.
     """
-    log = read_log(spark, target, WINDOW_OUT)
-    latest = latest_per_key(log, ["metric_name", "window_start"], [F.col("batch_id").desc()]).drop("batch_id")
+    micros = ntz_micros("logged_at")
+    hour = micros_to_ntz(micros - F.pmod(micros, F.lit(3_600_000_000)))
+    windows = (read_once(spark, target, WINDOW_EVENTS, ["metric_id"]).groupBy("metric_name", hour.alias("window_start"))
+               .agg(F.count(F.lit(1)).alias("events"), F.avg("value").alias("mean_value"),
+                    F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+    # Stored, so that the events are merged once, however often the windows are used.
+    windows = materialize(windows, spark, "metric_windows", "windows")
     if not final_only:
-        return latest
-    newest = log.agg(F.max("window_start")).first()[0]
+        return windows
+    newest = read_log(spark, target, WINDOW_EVENTS).agg(F.max(hour)).first()[0]
     if newest is None:
-        return latest
+        return windows
     cutoff = F.lit(newest).cast("timestamp_ntz")
     ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
-    return latest.where(F.timestamp_diff("MICROSECOND", ends, cutoff) >= F.lit(int((lateness_hours - 1) * 3.6e9)))
+    return windows.where(F.timestamp_diff("MICROSECOND", ends, cutoff) >= F.lit(int((lateness_hours - 1) * 3.6e9)))
 
 
 # ---------------------------------------------------------------- incremental combined scoring

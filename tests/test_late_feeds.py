@@ -41,6 +41,27 @@ def test_metric_events_of_late_files(spark, sf0001):
     assert got.count() == events.select("metric_id").distinct().count() == got.select("metric_id").distinct().count()
 
 
+def test_windows_of_late_files(spark, sf0001):
+    events = run_metrics(spark, sf0001)
+    base = landed(events, "received_at", spark, "late_windows")
+    jobs.windowed_metric_stats_stream(spark, f"{base}/feed", f"{base}/windows", f"{base}/late", f"{base}/checkpoint", events.schema)
+    want = events.where(jobs.on_time()).select("metric_id").distinct().count()
+    assert jobs.read_windows(spark, f"{base}/windows").agg(F.sum("events")).first()[0] == want > 0
+
+
+def test_drift_alerts_of_late_files(spark, sf0001):
+    runs = training_runs(spark, sf0001)
+    base = landed(runs, "ingested_at", spark, "late_drift")
+    jobs.drift_alerts_stream(spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema)
+    series = Window.partitionBy("model").orderBy("ingested_at", "run_id")
+    kept = (runs.where("status = 'completed'").dropDuplicates(["run_id", "ingested_at"])
+            .select("run_id", "ingested_at", model_key("model_name").alias("model"), F.nanvl("accuracy", F.lit(None)).alias("accuracy"))
+            .withColumn("previous", F.lag("accuracy").over(series)).where("abs(accuracy - previous) > 0.1"))
+    want = {tuple(r) for r in kept.select("run_id", "ingested_at", "previous").collect()}
+    got = jobs.read_drift_alerts(spark, f"{base}/sink").select("run_id", "ingested_at", "prev_accuracy").collect()
+    assert want and len(got) == len(want) and {tuple(r) for r in got} == want
+
+
 def test_every_current_run_has_an_isolation_score(spark, sf001):
     got = learned.isolation_scores(spark, sf001)
     assert got.where("isolation_score > 0 AND isolation_score < 1").select("run_id").distinct().count() == \
