@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,21 +24,22 @@ from runlens.sources.tables import read_table
 
 LONGEST, LEAST_COUNT, TOP = 3, 10, 2000
 CONTAINED_PERCENT = 50
-TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]")
-BREAK = 0  # the number of every character that ends a piece
-ENDS = frozenset(bytes([c]) for c in b".,;:!?\n\x0b\x0c\r")
+# Texts are read with A-Z lower-cased, a line end for all that ends a piece and a space for a tab.
+PLAIN = ASCII_LOWER.translate(bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" "))
+PORTION = re.compile(rb".{1,1000000}[^ \n]*", re.DOTALL)  # ends with a word
+BREAK = 0  # the number of the end of a piece
 # A phrase is a key of three word numbers, 21 bits each; a trie node has one child per 7 bits.
 WORD_BITS, NODE_BITS = 21, 7
-MAX_WORDS = 1 << 20
+MAX_WORDS = 1 << 19
 BLOCK = 400_000
-BURST, MAX_ENTRIES = 1 << 14, 1_500_000
+BURST, MAX_ENTRIES = 1 << 14, 1_000_000
 
 
 class Vocabulary(dict):
     """Numbers the words of one language as they come; ``known`` lists those of all languages."""
 
     def __init__(self, lang: int, known: list[tuple[bytes, int, int]]) -> None:
-        super().__init__(dict.fromkeys(ENDS, BREAK))
+        super().__init__({b"\n": BREAK})
         self.lang, self.known = lang, known
 
     def __missing__(self, word: bytes) -> int:
@@ -98,8 +99,8 @@ class PhraseTrie:
 
 def _sorted_run(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     size = sum(map(len, containers))
-    keys = np.fromiter((k for c in containers for k in c), np.int64, size)
-    counts = np.fromiter((n for c in containers for n in c.values()), np.int64, size)
+    keys = np.fromiter(chain.from_iterable(containers), np.int64, size)
+    counts = np.fromiter(chain.from_iterable(c.values() for c in containers), np.int64, size)
     order = np.argsort(keys)
     return keys[order], counts[order]
 
@@ -141,7 +142,8 @@ class PhraseCounter:
         spoken = self.langs.setdefault(lang, len(self.langs))
         if spoken == len(self.totals):
             self.totals.append(0)
-        tokens = (m[0] for m in TOKEN.finditer(text.translate(ASCII_LOWER)))
+        portions = (m[0].replace(b"\n", b" \n ").split(b" ") for m in PORTION.finditer(text.translate(PLAIN)))
+        tokens = filter(None, chain.from_iterable(portions))
         while numbers := list(map(self._vocabulary(spoken).__getitem__, islice(tokens, BLOCK))):
             self.totals[spoken] += len(numbers) - numbers.count(BREAK)
             self.waiting += numbers
@@ -182,12 +184,15 @@ class PhraseCounter:
         partition = (drawn[numbers[0]] * 31 + drawn[numbers[1]]) % self.partitions
         run = partition * len(self.langs) + langs[numbers[0]]
         order = np.argsort(run, kind="stable")
-        lines = [b" ".join([words[i] for i in phrase if i]) + (b"\t%d" % count if count > 1 else b"")
-                 for *phrase, count in zip(*(x[order].tolist() for x in (*numbers, counts)))]
+        ends = np.full(len(keys), b"\n", dtype=object)
+        ends[counts > 1] = [b"\t%d\n" % count for count in counts[counts > 1].tolist()]
+        first = np.array(words, dtype=object)
+        later = np.array([word and b" " + word for word in words], dtype=object)
+        lines = np.stack([first[numbers[0]], *[later[n] for n in numbers[1:]], ends], axis=1)[order]
         names, run = list(self.langs), run[order]
         cuts = np.flatnonzero(np.diff(run, prepend=-1, append=-1)).tolist()
         for start, end in zip(cuts, cuts[1:]):
-            yield int(run[start]) // len(names), names[run[start] % len(names)], b"\n".join(lines[start:end])
+            yield int(run[start]) // len(names), names[run[start] % len(names)], b"".join(lines[start:end].ravel().tolist())[:-1]
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -213,9 +218,9 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
 
     runs = docs.select(F.coalesce("lang", F.lit("und")), utf8("text")).mapInArrow(run, "partition long, lang string, run binary")
     line = F.split(F.col("run").cast("string"), "\n")
-    entry = F.split("line", "\t")
+    count = F.when(F.contains(F.col("line"), F.lit("\t")), F.substring_index("line", "\t", -1).cast("long")).otherwise(1)
     return (runs.repartition("partition").select("partition", "lang", F.explode(line).alias("line"))
-            .select("partition", "lang", entry[0].alias("phrase"), F.coalesce(F.get(entry, F.lit(1)), F.lit("1")).cast("long").alias("f"))
+            .select("partition", "lang", F.substring_index("line", "\t", 1).alias("phrase"), count.alias("f"))
             .groupBy("partition", "lang", "phrase").agg(F.sum("f").alias("f"))
             .where(F.col("f") >= least).drop("partition"))
 
