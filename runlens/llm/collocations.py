@@ -31,8 +31,8 @@ BREAK = 0  # the number of the end of a piece
 # A phrase is a key of three word numbers, 21 bits each; a trie node has one child per 7 bits.
 WORD_BITS, NODE_BITS = 21, 7
 MAX_WORDS = 1 << 19
-BLOCK = 400_000
-BURST, MAX_ENTRIES = 1 << 14, 1_000_000
+BLOCK = 200_000
+BURST, RUN_ENTRIES, MAX_ENTRIES = 1 << 13, 1 << 17, 600_000
 
 
 class Vocabulary(dict):
@@ -77,17 +77,21 @@ class PhraseTrie:
         for start, end in zip(cuts, cuts[1:]):
             self._add(node, int(digits[start]), keys[start:end], counts[start:end], bits)
 
-    def spill(self, left: int) -> tuple[np.ndarray, np.ndarray]:
-        """Take out the largest subtrees until ``left`` entries stay, as one sorted run."""
-        leaves = sorted(self._leaves(self.root), key=lambda leaf: -len(leaf[0][leaf[1]]))
-        taken = []
-        for parent, place in leaves:
+    def spill(self, left: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Take out the largest subtrees until ``left`` entries stay, as sorted runs."""
+        taken, size = [], 0
+        for parent, place in sorted(self._leaves(self.root), key=lambda leaf: -len(leaf[0][leaf[1]])):
             if self.entries <= left:
                 break
             taken.append(parent[place])
+            size += len(parent[place])
             self.entries -= len(parent[place])
             parent[place] = {}
-        return _sorted_run(taken)
+            if size >= RUN_ENTRIES:
+                yield _sorted_run(taken)
+                taken, size = [], 0
+        if taken:
+            yield _sorted_run(taken)
 
     def _leaves(self, node: list) -> Iterator[tuple[list, int]]:
         for place, child in enumerate(node):
@@ -173,26 +177,26 @@ class PhraseCounter:
             yield from self._write(MAX_ENTRIES // 2)
 
     def _write(self, left: int) -> Iterator[tuple[int, str, bytes]]:
-        """Spill the trie down to ``left`` entries, as one run per prefix partition and language.
+        """Spill the trie down to ``left`` entries, each run cut by prefix partition and language.
 
         A run has one phrase per line, with a tab and its count where that is not 1.
         """
-        keys, counts = self.trie.spill(left)
         words, langs, drawn = zip(*self.known)
-        langs, drawn = np.array(langs), np.array(drawn, dtype=np.int64)
-        numbers = [keys >> WORD_BITS * i & (1 << WORD_BITS) - 1 for i in reversed(range(LONGEST))]
-        partition = (drawn[numbers[0]] * 31 + drawn[numbers[1]]) % self.partitions
-        run = partition * len(self.langs) + langs[numbers[0]]
-        order = np.argsort(run, kind="stable")
-        ends = np.full(len(keys), b"\n", dtype=object)
-        ends[counts > 1] = [b"\t%d\n" % count for count in counts[counts > 1].tolist()]
+        langs, drawn, names = np.array(langs), np.array(drawn, dtype=np.int64), list(self.langs)
         first = np.array(words, dtype=object)
         later = np.array([word and b" " + word for word in words], dtype=object)
-        lines = np.stack([first[numbers[0]], *[later[n] for n in numbers[1:]], ends], axis=1)[order]
-        names, run = list(self.langs), run[order]
-        cuts = np.flatnonzero(np.diff(run, prepend=-1, append=-1)).tolist()
-        for start, end in zip(cuts, cuts[1:]):
-            yield int(run[start]) // len(names), names[run[start] % len(names)], b"".join(lines[start:end].ravel().tolist())[:-1]
+        for keys, counts in self.trie.spill(left):
+            numbers = [keys >> WORD_BITS * i & (1 << WORD_BITS) - 1 for i in reversed(range(LONGEST))]
+            partition = (drawn[numbers[0]] * 31 + drawn[numbers[1]]) % self.partitions
+            run = partition * len(names) + langs[numbers[0]]
+            order = np.argsort(run, kind="stable")
+            ends = np.full(len(keys), b"\n", dtype=object)
+            ends[counts > 1] = [b"\t%d\n" % count for count in counts[counts > 1].tolist()]
+            lines = np.stack([first[numbers[0]], *[later[n] for n in numbers[1:]], ends], axis=1)[order]
+            cuts = np.flatnonzero(np.diff(run[order], prepend=-1, append=-1)).tolist()
+            for start, end in zip(cuts, cuts[1:]):
+                at, lang = divmod(int(run[order[start]]), len(names))
+                yield at, names[lang], b"".join(lines[start:end].ravel().tolist())[:-1]
 
 
 def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -205,9 +209,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(partitions)
 
-        def batch(runs: Iterable[tuple[int, str, bytes]]) -> Iterator[pa.RecordBatch]:
-            rows = list(runs)
-            if rows:
+        def batch(runs: Iterator[tuple[int, str, bytes]]) -> Iterator[pa.RecordBatch]:
+            while rows := list(islice(runs, 2000)):
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.string(), pa.binary()))],
                                                  names=["partition", "lang", "run"])
 

@@ -163,7 +163,7 @@ def corpus():
 @pytest.mark.parametrize("small", [False, True])
 def test_collocations_equal_plain_counts(spark, monkeypatch, small):
     if small:  # blocks within texts, bursts, spills and new word numbers on a few rows
-        for name, value in {"BLOCK": 50, "BURST": 8, "MAX_ENTRIES": 60, "MAX_WORDS": 90}.items():
+        for name, value in {"BLOCK": 50, "BURST": 8, "RUN_ENTRIES": 20, "MAX_ENTRIES": 60, "MAX_WORDS": 90}.items():
             monkeypatch.setattr(collocations, name, value)
     rows = corpus() + [(i, t, s) for i, t, s in odd_texts()] + [(50, "a b c " * 400, "en")]
     table = documents(spark, rows).withColumnRenamed("source", "lang").repartition(3)
