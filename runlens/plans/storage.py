@@ -52,6 +52,28 @@ def json_metrics_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_json_lines(spark, folder, METRIC_EVENT_SCHEMA)
 
 
+def inferred_fields_of(table: DataFrame) -> DataFrame:
+    """The fields of a table read without a schema: field, data_type and filled_rows, its rows with a value.
+
+    Whole numbers are ``bigint``, other numbers ``double`` and all else ``string``; fields without a value are left out.
+    """
+    numbers = {"bigint": "bigint", "double": "double"}
+    filled = F.array(*[F.struct(F.lit(f.name).alias("field"), F.lit(numbers.get(f.dataType.simpleString(), "string")).alias("data_type"),
+                                F.col(f"filled.`{f.name}`").alias("filled_rows")) for f in table.schema.fields])
+    counts = table.agg(F.struct(*[F.count(F.col(f"`{name}`")).alias(name) for name in table.columns]).alias("filled"))
+    return counts.select(F.inline(filled)).where("filled_rows > 0")
+
+
+def json_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Write metric events as JSON lines, read them back without a schema and report each field's type.
+
+    The types follow from all lines, not from a sample, so neither their order nor their split into files matters.
+    """
+    folder = f"{run_folder(spark, 'json_inferred_scan')}/metrics_json"
+    write_json_lines(run_metrics(spark, root).withColumn("value", finite_or_null("value")), folder)
+    return inferred_fields_of(read_json_lines(spark, folder))
+
+
 def table_folder(spark: SparkSession, db: str, table: str) -> str:
     """The data folder of a table registered by these jobs (stable, so re-registration is a no-op)."""
     return f"{work_root(spark)}/runlens/tables/{db}/{table}"
@@ -200,6 +222,13 @@ SELECT metric_id, run_id, CAST(epoch AS BIGINT) AS epoch, step, metric_name,
 FROM run_metrics
 """
 
+JSON_INFERRED_SCAN_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS field, '{kind}' AS data_type, count({value}) AS filled_rows FROM run_metrics HAVING count({value}) > 0"
+    for name, kind, value in [
+        ("metric_id", "bigint", "metric_id"), ("run_id", "string", "run_id"), ("epoch", "bigint", "epoch"), ("step", "bigint", "step"),
+        ("metric_name", "string", "metric_name"), ("value", "double", "CASE WHEN isfinite(value) THEN value END"),
+        ("logged_at", "string", "logged_at"), ("received_at", "string", "received_at"), ("extra", "string", "extra")])
+
 CSV_ROUND_TRIP_SQL = """
 WITH cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY ingested_at DESC) AS rk
              FROM training_runs) WHERE rk = 1)
