@@ -14,8 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.columns import any_true, yes_no
-from runlens.operators.quantiles import join_on_keys, metric_summary, qcol, wide_stats
+from runlens.operators.quantiles import join_on_keys, metric_summary, wide_stats
 
 
 def with_stats(df: DataFrame, metrics: dict[str, Column], group_cols: list[str] | tuple = (),
@@ -73,33 +72,3 @@ def fences(q1: Column, q3: Column, k: float = 1.5) -> tuple[Column, Column]:
     """Tukey fences q1 - k*IQR and q3 + k*IQR."""
     iqr = q3 - q1
     return q1 - F.lit(k) * iqr, q3 + F.lit(k) * iqr
-
-
-def add_fence_flags(df: DataFrame, metrics: dict[str, Column], out_names: dict[str, str],
-                    group_cols: list[str] | tuple = (), k: float = 1.5) -> DataFrame:
-    """Add a boolean 'outside the fences' column per metric (NULL value gives false)."""
-    scored = with_stats(df, metrics, group_cols, probs=[0.25, 0.75])
-    for m, expr in metrics.items():
-        lo, hi = fences(F.col(f"{m}__{qcol(0.25)}"), F.col(f"{m}__{qcol(0.75)}"), k)
-        scored = scored.withColumn(out_names[m], F.coalesce((expr < lo) | (expr > hi), F.lit(False)))
-    return scored
-
-
-def add_percentile_flags(df: DataFrame, metrics: dict[str, Column], out_names: dict[str, str],
-                         lower: float = 0.01, upper: float = 0.99, exact: bool = True,
-                         group_cols: list[str] | tuple = ()) -> DataFrame:
-    """Add a boolean 'strictly beyond the cut-offs' column per metric."""
-    scored = with_stats(df, metrics, group_cols, probs=[lower, upper], exact=exact)
-    for m, expr in metrics.items():
-        lo, hi = F.col(f"{m}__{qcol(lower)}"), F.col(f"{m}__{qcol(upper)}")
-        scored = scored.withColumn(out_names[m], F.coalesce((expr < lo) | (expr > hi), F.lit(False)))
-    return scored
-
-
-def keep_any(df: DataFrame, flag_cols: list[str]) -> DataFrame:
-    """Rows where at least one flag column is true."""
-    return df.where(any_true([F.col(c) for c in flag_cols]))
-
-
-def as_yes_no(flag_cols: list[str]) -> list[Column]:
-    return [yes_no(F.col(c)).alias(c) for c in flag_cols]

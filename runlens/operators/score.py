@@ -1,20 +1,15 @@
-"""Rule flags, additive outlier scores and first-match cause labels."""
+"""Additive outlier scores and first-match cause labels."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from runlens.functions.columns import flag01
 
 
-def add_rule_flags(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    """One 0/1 INT column per named rule; a NULL condition gives 0."""
-    return df.withColumns({name: flag01(cond) for name, cond in rules.items()})
-
-
 def score(conditions: list[Column]) -> Column:
     """Number of conditions that hold, as INT; NULL conditions count 0, so never NULL."""
     return reduce(lambda a, b: a + b, [flag01(c) for c in conditions]).cast("int")

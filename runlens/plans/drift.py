@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from runlens.functions.columns import model_key, parse_start_time, round_half_away
 from runlens.operators.series import with_preceding
-from runlens.plans.outliers import CURRENT_RUNS_SQL, current
+from runlens.plans.outliers import CURRENT_RUNS_SQL, current_once
 
 DRIFT_THRESHOLD = 0.1
+SERIES_COLUMNS = ["run_id", "model_name", "timestamp", "accuracy", "loss"]
 
 
 def day_bucket(ts: str = "timestamp") -> Column:
@@ -50,7 +51,7 @@ def drift_series_of(runs: DataFrame, threshold: float = DRIFT_THRESHOLD,
 
 def drift_series(spark: SparkSession, root: str) -> DataFrame:
     """Every run with the previous run of its model, accuracy and loss deltas and a drift flag."""
-    return drift_series_of(current(spark, root))
+    return drift_series_of(current_once(spark, root, *SERIES_COLUMNS))
 
 
 def r4(c: Column) -> Column:
@@ -72,12 +73,12 @@ def drift_alerts_of(runs: DataFrame, threshold: float = DRIFT_THRESHOLD) -> Data
 
 def drift_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose accuracy moved by more than 0.1 from the previous run, largest change first."""
-    return drift_alerts_of(current(spark, root))
+    return drift_alerts_of(current_once(spark, root, *SERIES_COLUMNS))
 
 
 def loss_drift_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose loss moved by more than 0.1 from the previous run of the same model."""
-    prev = with_previous(series_of(current(spark, root)), ["loss"])
+    prev = with_previous(series_of(current_once(spark, root, *SERIES_COLUMNS)), ["loss"])
     delta = F.col("loss") - F.col("prev_loss")
     return prev.where(F.abs(delta) > DRIFT_THRESHOLD).select(
         "run_id", "model_name", "timestamp", "loss", "prev_loss",
@@ -97,12 +98,12 @@ def rolling_accuracy_drift_of(runs: DataFrame, window: int = 5, threshold: float
 
 def rolling_accuracy_drift(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose accuracy differs by more than 0.1 from the mean of the previous five runs."""
-    return rolling_accuracy_drift_of(current(spark, root))
+    return rolling_accuracy_drift_of(current_once(spark, root, *SERIES_COLUMNS))
 
 
 def drift_summary_by_model(spark: SparkSession, root: str, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Per model key: runs in its series, drift alerts, the share of runs drifting, the largest change."""
-    prev = with_previous(series_of(current(spark, root)), ["accuracy"])
+    prev = with_previous(series_of(current_once(spark, root, *SERIES_COLUMNS)), ["accuracy"])
     change = F.abs(F.col("accuracy") - F.col("prev_accuracy"))
     return prev.groupBy("model_name").agg(
         F.count(F.lit(1)).alias("runs"), F.count(F.when(change > threshold, 1)).alias("drift_alerts"),

@@ -15,6 +15,7 @@ from runlens.operators.detect import add_zscores, fences, global_stats, with_sta
 from runlens.operators.quantiles import metric_summary, qcol
 from runlens.operators.score import first_cause, score
 from runlens.operators.versions import current_runs as latest_versions
+from runlens.session import materialize
 from runlens.sources.tables import training_runs
 
 PROFILE_METRICS = ["cost_usd", "accuracy", "training_hours", "dataset_size"]
@@ -68,6 +69,15 @@ def current(spark: SparkSession, root: str) -> DataFrame:
     return clean_values(latest_versions(training_runs(spark, root)), PROFILE_METRICS + ["loss"])
 
 
+def current_once(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``current`` with the named columns (else names and metrics), stored in the shared work folder.
+
+    For jobs that pass over the runs more than once: the raw reports are read and reduced a single time.
+    """
+    kept = columns or ("run_id", "model_name", *PROFILE_METRICS, "loss")
+    return materialize(current(spark, root).select(*kept), spark, "current_runs", "runs")
+
+
 # ---------------------------------------------------------------- profiles
 
 def profile_of(runs: DataFrame, probs: list[float], names: list[str]) -> DataFrame:
@@ -88,12 +98,12 @@ def profile_of(runs: DataFrame, probs: list[float], names: list[str]) -> DataFra
 
 def profile_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, stddev, min, max and exact quartiles of four run metrics, one row each."""
-    return profile_of(current(spark, root), [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    return profile_of(current_once(spark, root), [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
 
 
 def profile_median(spark: SparkSession, root: str) -> DataFrame:
     """As ``profile_quartiles`` with the median as the only quantile."""
-    return profile_of(current(spark, root), [0.5], ["median"])
+    return profile_of(current_once(spark, root), [0.5], ["median"])
 
 
 # ---------------------------------------------------------------- z-score
@@ -144,7 +154,7 @@ def zscore_outliers_of(runs: DataFrame, threshold: float = Z_THRESHOLD, stats: d
 
 def zscore_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose absolute z-score exceeds 3 on cost, accuracy, hours or dataset size."""
-    return zscore_outliers_of(current(spark, root))
+    return zscore_outliers_of(current_once(spark, root))
 
 
 # ---------------------------------------------------------------- Tukey fences
@@ -159,7 +169,7 @@ def iqr_bounds_of(runs: DataFrame, k: float = 1.5) -> DataFrame:
 
 def iqr_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Lower and upper Tukey fences (k = 1.5) of cost, training hours and dataset size."""
-    return iqr_bounds_of(current(spark, root))
+    return iqr_bounds_of(current_once(spark, root))
 
 
 def iqr_outliers_of(runs: DataFrame, k: float = 1.5, stats: dict | None = None) -> DataFrame:
@@ -177,7 +187,7 @@ def iqr_outliers_of(runs: DataFrame, k: float = 1.5, stats: dict | None = None)
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs outside the Tukey fences on cost, training hours or dataset size."""
-    return iqr_outliers_of(current(spark, root))
+    return iqr_outliers_of(current_once(spark, root))
 
 
 # ---------------------------------------------------------------- percentile cut-offs
@@ -189,7 +199,7 @@ def percentile_bounds_of(runs: DataFrame, lower: float = 0.01, upper: float = 0.
 
 def percentile_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Exact 1st and 99th percentile of four run metrics."""
-    return percentile_bounds_of(current(spark, root))
+    return percentile_bounds_of(current_once(spark, root))
 
 
 def percentile_outliers_of(runs: DataFrame, lower: float = 0.01, upper: float = 0.99,
@@ -205,7 +215,7 @@ def percentile_outliers_of(runs: DataFrame, lower: float = 0.01, upper: float =
 
 def percentile_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs strictly below the 1st or above the 99th percentile on any of four metrics."""
-    return percentile_outliers_of(current(spark, root))
+    return percentile_outliers_of(current_once(spark, root))
 
 
 def approx_quantiles_of(runs: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -232,7 +242,7 @@ def approx_percentile_outliers_of(runs: DataFrame, accuracy: int = 10000) -> Dat
 
 def approx_percentile_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Percentile outliers against sketch cut-offs; lists the metrics each run is extreme on."""
-    return approx_percentile_outliers_of(current(spark, root))
+    return approx_percentile_outliers_of(current_once(spark, root))
 
 
 # ---------------------------------------------------------------- rules, scores, causes
@@ -265,7 +275,7 @@ def scored_of(runs: DataFrame, stats: dict | None = None) -> DataFrame:
 
 def outlier_score(spark: SparkSession, root: str) -> DataFrame:
     """Sum of three z-score, two upper-fence and five rule flags for every run."""
-    return scored_of(current(spark, root)).select("run_id", "outlier_score")
+    return scored_of(current_once(spark, root)).select("run_id", "outlier_score")
 
 
 def likely_cause(spark: SparkSession, root: str) -> DataFrame:
@@ -284,12 +294,12 @@ def combined_outliers_of(runs: DataFrame, min_score: int = 2, stats: dict | None
 
 def combined_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Runs scoring at least 2 of ten flags, with their likely cause, worst first."""
-    return combined_outliers_of(current(spark, root))
+    return combined_outliers_of(current_once(spark, root))
 
 
 def combined_top30(spark: SparkSession, root: str) -> DataFrame:
     """The first 30 rows of the combined report (a top-k: planned as TakeOrderedAndProject)."""
-    return combined_outliers_of(current(spark, root)).limit(30)
+    return combined_outliers_of(current_once(spark, root)).limit(30)
 
 
 # ---------------------------------------------------------------- DuckDB statements of the same results (for the tests)

@@ -16,7 +16,7 @@ from runlens.operators.detect import fences, with_stats, zscore
 from runlens.operators.quantiles import join_on_keys, metric_summary, qcol
 from runlens.operators.versions import current_runs as latest_versions
 from runlens.plans.outliers import (FENCE_METRICS, FENCE_NAMES, PROFILE_METRICS, ZSCORE_NAMES,
-                                    Z_THRESHOLD, current, metric_exprs)
+                                    Z_THRESHOLD, current, current_once, metric_exprs)
 from runlens.sources.tables import training_runs
 
 
@@ -32,7 +32,7 @@ def current_runs(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Per model key and metric: count, mean, stddev, min, max and exact quartiles, unrounded."""
-    summary = metric_summary(keyed(current(spark, root)), metric_exprs(PROFILE_METRICS),
+    summary = metric_summary(keyed(current_once(spark, root)), metric_exprs(PROFILE_METRICS),
                              group_cols=["model_name"], probs=[0.25, 0.5, 0.75])
     return summary.select("model_name", "metric", "cnt", "mean", "stddev", "min_val", "max_val",
                           F.col(qcol(0.25)).alias("p25"), F.col(qcol(0.5)).alias("p50"),
@@ -41,7 +41,7 @@ def profile_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def zscore_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose z-score within their own model exceeds 3 on any of four metrics."""
-    runs = keyed(current(spark, root))
+    runs = keyed(current_once(spark, root))
     metrics = metric_exprs(PROFILE_METRICS)
     s = with_stats(runs, metrics, group_cols=["model_name"])
     zs = {ZSCORE_NAMES[m]: zscore(e, F.col(f"{m}__mean"), F.col(f"{m}__stddev")) for m, e in metrics.items()}
@@ -51,7 +51,7 @@ def zscore_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def cost_zscore_by_framework(spark: SparkSession, root: str) -> DataFrame:
     """Runs whose cost has a z-score above 3 within their own framework; NULL is a framework too."""
-    runs = current(spark, root).select("run_id", "framework", finite_or_null("cost_usd").alias("cost_usd"))
+    runs = current_once(spark, root, "run_id", "framework", "cost_usd").select("run_id", "framework", finite_or_null("cost_usd").alias("cost_usd"))
     s = with_stats(runs, {"cost_usd": F.col("cost_usd")}, group_cols=["framework"])
     z = zscore(F.col("cost_usd"), F.col("cost_usd__mean"), F.col("cost_usd__stddev"))
     return s.where(z > Z_THRESHOLD).select("run_id", "framework", "cost_usd", round_half_away(z, 2).alias("cost_zscore"))
@@ -69,7 +69,7 @@ FROM cur JOIN s ON cur.framework IS NOT DISTINCT FROM s.framework WHERE sd > 0 A
 
 def iqr_outliers_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Runs outside their own model's Tukey fences on cost, training hours or dataset size."""
-    runs = keyed(current(spark, root))
+    runs = keyed(current_once(spark, root))
     metrics = metric_exprs(FENCE_METRICS)
     s = with_stats(runs, metrics, group_cols=["model_name"], probs=[0.25, 0.75])
     flags = {}
