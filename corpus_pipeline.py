@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.llm.curriculum import mix_sources
+from runlens.llm.curriculum import in_file_order, mix_sources
 from runlens.llm.exact_duplicates import drop_copies
 from runlens.llm.near_duplicates import drop_near_duplicates
 from runlens.llm.packing import pack_documents
@@ -40,8 +40,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of tokenized documents that fill sequences of equal length."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Pieces of tokenized documents that fill sequences of equal length, which follow the training order."""
+    return pack_documents(in_file_order(docs), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [

@@ -30,9 +30,9 @@ PORTION = re.compile(rb".{1,1000000}[^ \n]*", re.DOTALL)  # ends with a word
 BREAK = 0  # the number of the end of a piece
 # A phrase is a key of three word numbers, 21 bits each; a trie node has one child per 7 bits.
 WORD_BITS, NODE_BITS = 21, 7
-MAX_WORDS = 1 << 19
-BLOCK = 200_000
-BURST, RUN_ENTRIES, MAX_ENTRIES = 1 << 13, 1 << 17, 600_000
+MAX_WORDS = 1 << 18
+BLOCK = 100_000
+BURST, RUN_ENTRIES, MAX_ENTRIES = 1 << 13, 1 << 16, 400_000
 
 
 class Vocabulary(dict):
@@ -215,8 +215,8 @@ def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
                                                  names=["partition", "lang", "run"])
 
         for held in batches:
-            for lang, text in zip(held.column(0).to_pylist(), held.column(1).to_pylist()):
-                yield from batch(counter.read(lang, text))
+            for lang, text in zip(*held.columns):  # one text at a time leaves Arrow's memory
+                yield from batch(counter.read(lang.as_py(), text.as_py()))
         yield from batch(counter.finish())
 
     runs = docs.select(F.coalesce("lang", F.lit("und")), utf8("text")).mapInArrow(run, "partition long, lang string, run binary")

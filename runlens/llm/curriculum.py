@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -111,6 +112,21 @@ def mix_sources(docs: DataFrame) -> DataFrame:
             .repartitionByRange("position").sortWithinPartitions("position").select("row.*"))
 
 
+def in_file_order(docs: DataFrame) -> DataFrame:
+    """The rows of a table of Parquet files in the order in which they were written.
+
+    ``mix_sources`` gives documents in training order, and their table keeps it from file to file. Spark reads
+    files in any order, so this sorts rows by file and place again. Rows that come from no files stay as they are.
+    """
+    try:
+        docs.select("_metadata")
+    except AnalysisException:
+        return docs
+    name = F.col("_metadata.file_name")
+    order = {"_length": F.length(name), "_file": name, "_row": F.col("_metadata.row_index")}
+    return docs.withColumns(order).repartitionByRange(*order).sortWithinPartitions(*order).drop(*order)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the words that the mix takes of it, by training position."""
     docs = read_table(spark, root, "documents").select("doc_id", "source", n_words().alias("size"))

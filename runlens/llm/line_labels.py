@@ -17,7 +17,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 MIN_CONTENT_SHARE = 0.5
 # The model is fitted on at most so many labelled documents, those with the smallest hashed ids.
-FIT_DOCUMENTS = 4000
+# The field is fitted on at most so many texts of at most so many lines with words.
+FIT_DOCUMENTS, FIT_LINES = 4000, 400
 # What is asked of each line, in this order.
 LINE_TESTS = ("fewer than five words", "repeats another line", "many symbols", "all capitals",
               "ends as a sentence", "few different words", "double exclamation marks")
@@ -120,15 +121,20 @@ def fit_line_model(sequences: list[tuple[list[int], int]], steps: int = 150) ->
 
 
 def learn_line_model(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> LineModel:
-    """Fit the field on at most ``documents`` texts with a quality label (1 good, 0 bad)."""
-    chosen = (labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    """Fit the field on at most ``documents`` texts with a quality label (1 good, 0 bad).
+
+    Texts of over 400 lines are not drawn for the fit, which bounds its memory; they are judged whole like all others.
+    Of rows with the same doc_id only the first text in order counts.
+    """
+    labelled = labels.filter("quality IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("quality").cast("int").alias("label"))
 
     def start():
-        return lambda c: {"tests": [line_tests(text.split(b"\n"))[0] for text in c["bytes"]], "label": c["quality"]}
+        return lambda c: {"tests": [line_tests(text.split(b"\n"))[0] for text in c["bytes"]], "label": c["label"]}
 
-    rows = map_batches(docs.join(F.broadcast(chosen), "doc_id").select(utf8("text").alias("bytes"), F.col("quality").cast("int").alias("quality")),
-                       start, "tests array<int>, label int")
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    texts = (docs.select("doc_id", utf8("text").alias("bytes")).join(F.broadcast(chosen), "doc_id")
+             .groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")).select("bytes", "label"))
+    rows = map_batches(texts, start, "tests array<int>, label int").where(F.size("tests") <= FIT_LINES)
     return fit_line_model([(r.tests, r.label) for r in rows.collect()])
 
 

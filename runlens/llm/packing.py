@@ -14,6 +14,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from runlens.sources.tables import read_table
 
@@ -118,12 +119,15 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
     ``tokenizer`` is the path of a byte-level BPE file, read on the driver only. Each task draws
     its groups at random from a pool of documents and packs them on their own, so a task holds two
-    groups of tokens at most, besides the longest document.
+    groups of tokens at most, besides the longest document. Texts with white space so long that the fast
+    encoder gives up on them are encoded by the file's own library, which takes longer for the same tokens.
 
     NULL and empty texts are the end token alone. Rows that repeat a doc_id, and rows without one,
     are packed as documents of their own.
     """
     ranks, special = read_vocabulary(tokenizer)
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = file.read()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
@@ -131,6 +135,12 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
         pool: list[tuple[int | None, np.ndarray]] = []
         held = 0
 
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return np.array(Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
         def packed(group: list[tuple[int | None, np.ndarray]]) -> pa.RecordBatch:
             nonlocal number
             rows = []
@@ -145,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text, allowed_special="all"), np.uint32(END)).astype("<u4")
+                ids = np.append(encode(text), np.uint32(END)).astype("<u4")
                 pool.append((doc_id, ids))
                 held += len(ids)
                 if held >= 2 * GROUP_TOKENS:

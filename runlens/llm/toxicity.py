@@ -172,7 +172,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCU
     """
     chosen = (labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").filter(~is_held_out())
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    rows = (docs.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "toxic"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def count():
         def batch(c: dict[str, list]) -> dict[str, list]:
