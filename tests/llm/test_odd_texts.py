@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from runlens.llm import curriculum, line_labels, packing, toxicity
+from runlens.llm import curriculum, line_labels, packing, passages, toxicity
 from runlens.session import run_folder
-from tests.llm.rows import odd_texts, prose
+from tests.llm.rows import documents, odd_texts, prose
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
@@ -53,3 +53,31 @@ def test_sequences_follow_the_training_order(spark, monkeypatch):
     first = [min(place[p.doc_id]) / max(order) for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)) if len(place[p.doc_id]) == 1]
     third = len(first) // 3
     assert max(first[: third // 2]) < min(first[-third // 2 :])
+
+
+def similar_passages(rows, size=50):
+    """Documents with ``size`` words that are similar to as many words of another one, by comparing all of them."""
+    sets = {}
+    for doc_id, text, _ in rows:
+        words = text.split(" ")
+        runs = [" ".join(words[i : i + 5]) for i in range(len(words) - 4)]
+        sets[doc_id] = [set(runs[i : i + size - 4]) for i in range(len(runs) - size + 5)]
+    return {a for a, own in sets.items() for b, others in sets.items() if a != b
+            and any(len(x & y) >= 0.8 * len(x | y) for x in own for y in others)}
+
+
+@pytest.mark.parametrize("common,edge", [(47, 2), (46, 4), (42, 0), (45, 0)])
+def test_passages_around_wording_of_all_documents(spark, common, edge):
+    wording, rows = prose(70, common), []
+    for i in range(24):
+        passage = [prose(700 + i // 2, edge), wording, prose(800 + i // 2, edge)] if edge else [wording]
+        rows.append((i, " ".join([prose(1000 + i, 20), *passage, prose(2000 + i, 20)]), "a"))
+    got = {r.doc_id for r in passages.find_passages(documents(spark, rows)).collect()}
+    assert got == similar_passages(rows) and len(got) == (0 if common == 42 else 24)
+
+
+def test_passages_at_the_end_of_a_text(spark):
+    wording = prose(71, 47)
+    rows = [(0, f"{prose(1, 60)} {wording}", "a"), (1, f"{wording} {prose(2, 60)}", "a"), (2, wording, "a")]
+    got = {r.doc_id: [(p.start, p.end) for p in r.passages] for r in passages.find_passages(documents(spark, rows)).collect()}
+    assert got.keys() == {0, 1} and all(end - start == 50 for found in got.values() for start, end in found)
