@@ -32,7 +32,9 @@ BREAK = 0  # the number of the end of a piece
 WORD_BITS, NODE_BITS = 21, 7
 MAX_WORDS = 1 << 18
 BLOCK = 100_000
-BURST, RUN_ENTRIES, MAX_ENTRIES = 1 << 13, 1 << 16, 400_000
+BURST, RUN_ENTRIES, MAX_ENTRIES = 1 << 13, 1 << 17, 400_000
+# Runs are cut into so many prefix partitions, which is also the most tasks that can merge them.
+PREFIXES = 2048
 
 
 class Vocabulary(dict):
@@ -199,13 +201,12 @@ class PhraseCounter:
                 yield at, names[lang], b"".join(lines[start:end].ravel().tolist())[:-1]
 
 
-def count_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = LEAST_COUNT, partitions: int = PREFIXES) -> DataFrame:
     """lang, phrase and f, the occurrences of every phrase of up to three words found ``least`` times.
 
-    The empty phrase of a language has its number of words.
+    The empty phrase of a language has its number of words. More ``partitions`` suit corpora of many terabytes; they
+    make more and shorter runs.
     """
-    partitions = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PhraseCounter(partitions)
 
