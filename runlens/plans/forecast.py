@@ -56,7 +56,7 @@ def forecast_of(raw: DataFrame, out: str) -> DataFrame:
     if model is None:  # nothing to learn from: the accuracy so far
         forecasts = curves.withColumn("predicted_accuracy", F.col("last"))
     else:
-        model.write().overwrite().save(f"{out}/model")
+        model.write().save(f"{out}/model")
         forecasts = model.transform(curves)
     forecasts = forecasts.select("run_id", "predicted_accuracy")
     error = F.avg(F.abs(F.col("predicted_accuracy") - F.col("logged_accuracy")))

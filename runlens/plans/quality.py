@@ -71,8 +71,8 @@ def quarantine_invalid_runs(spark: SparkSession, root: str) -> DataFrame:
     """Write valid runs to a clean table and failing runs, with reasons, to a quarantine table."""
     valid, bad = quarantine_of(current_runs(spark, root), model_registry(spark, root))
     out = run_folder(spark, "quarantine_invalid_runs")
-    valid.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    valid.write.parquet(f"{out}/clean")
+    bad.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine").select("run_id", "reasons")
 
 

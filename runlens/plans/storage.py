@@ -1,11 +1,15 @@
 """Jobs that write, register, read back and report on stored tables.
 
 Every job writes below ``run_folder(spark, job)`` (inside the session's shared work folder), so two
-runs never collide and nothing outside the job's own folder is replaced.
+runs never collide and no stored file is ever replaced. Tables that a rerun replaces are external
+ones with a fixed name: the catalog is pointed at the new files once they are complete.
 """
 
 from __future__ import annotations
 
+import functools
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,22 +20,29 @@ from runlens.plans import drift, outliers
 from runlens.plans.summaries import current_runs
 from runlens.session import materialize, run_folder, work_root
 from runlens.sources import catalog
-from runlens.sources.files import read_csv, read_json_lines, save_result, write_csv, write_json_lines
+from runlens.sources.files import CSV_TEXT_OPTIONS, read_csv, read_json_lines, save_result, write_csv, write_json_lines
 from runlens.sources.tables import RUN_COLUMNS, RUN_SCHEMA, run_metrics, run_upload_lines, training_runs
 from runlens.sources.uploads import parse_upload_lines, upload_file_report_of
 
 DATABASE = "mlops_demo_db"
 RUNS_TABLE = "ml_training_runs"
 
+log = logging.getLogger(__name__)
+
 
 def database_location(spark: SparkSession, db: str = DATABASE) -> str:
     return f"{work_root(spark)}/runlens/warehouse/{db}.db"
 
 
-def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
-    """Write current runs (13 columns) as CSV with headers and read them back with the declared schema."""
+def csv_round_trip(spark: SparkSession, root: str, db: str = DATABASE, table: str = "exported_runs") -> DataFrame:
+    """Write current runs (13 columns) as CSV with headers and read them back with the declared schema.
+
+    The table ``exported_runs`` shows the files of the latest run alone.
+    """
     folder = f"{run_folder(spark, 'csv_round_trip')}/runs_csv"
     write_csv(current_runs(spark, root).select(*RUN_COLUMNS), folder)
+    catalog.ensure_database(spark, db, database_location(spark, db))
+    catalog.replace_table(spark, db, table, folder, RUN_SCHEMA, options=CSV_TEXT_OPTIONS)
     return read_csv(spark, folder, RUN_SCHEMA)
 
 
@@ -74,24 +85,16 @@ def json_inferred_scan(spark: SparkSession, root: str) -> DataFrame:
     return inferred_fields_of(read_json_lines(spark, folder))
 
 
-def table_folder(spark: SparkSession, db: str, table: str) -> str:
-    """The data folder of a table registered by these jobs (stable, so re-registration is a no-op)."""
-    return f"{work_root(spark)}/runlens/tables/{db}/{table}"
-
-
 def register_runs_table(spark: SparkSession, root: str, db: str = DATABASE, table: str = RUNS_TABLE) -> DataFrame:
     """Write runs as CSV, create the database and register an external table; verify the count.
 
-    The CSV files go to the table's own stable folder (replaced on every run), the database and
-    the table are created only if absent, and the count reads through the table after a refresh,
-    so a second run is harmless and reports the rows just written.
+    The database and the table are created only if absent; a later run points the table at its own
+    files. The count reads through the table, so it reports the rows just written.
     """
-    folder = table_folder(spark, db, table)
+    folder = f"{run_folder(spark, 'register_runs_table')}/{table}"
     write_csv(training_runs(spark, root).select(*RUN_COLUMNS), folder)
     catalog.ensure_database(spark, db, database_location(spark, db))
-    if not catalog.table_exists(spark, db, table):
-        catalog.register_table(spark, db, table, folder, RUN_SCHEMA, options={"escape": '"'})
-    spark.catalog.refreshTable(f"{db}.{table}")
+    catalog.replace_table(spark, db, table, folder, RUN_SCHEMA, options={"escape": '"'})
     count = spark.table(f"{db}.{table}").count()
     return spark.createDataFrame([(db, table, count)], "database string, table_name string, row_count bigint")
 
@@ -124,10 +127,11 @@ def start_month_text(ts: str = "timestamp"):
     return F.coalesce(F.date_format(parse_start_time(ts), "yyyy-MM"), F.lit("unknown"))
 
 
-def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
+def write_runs_partitioned(spark: SparkSession, root: str, db: str = DATABASE, table: str = "runs_by_month") -> DataFrame:
     """Write current runs as Parquet partitioned by start month and model; report rows per partition.
 
-    Dynamic partition overwrite makes a rerun replace only the partitions it writes. The rebalance
+    The table ``runs_by_month`` then shows them: a rerun replaces the partitions it writes and leaves
+    the others alone. The rebalance
     hint clusters rows by the partition columns, so each task writes few files per partition, and
     lets adaptive execution split a huge partition (one model in one month) over several tasks and
     merge tiny ones.
@@ -137,18 +141,21 @@ def write_runs_partitioned(spark: SparkSession, root: str) -> DataFrame:
         "model_key": F.coalesce(model_key("model_name"), F.lit("unknown")),
     })
     folder = f"{run_folder(spark, 'write_runs_partitioned')}/runs"
-    (runs.hint("rebalance", "start_month", "model_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("start_month", "model_key").parquet(folder))
+    partitions = ["start_month", "model_key"]
+    runs.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(folder)
     written = spark.read.schema(runs.schema).parquet(folder)  # else Spark guesses types from the partition names
+    catalog.ensure_database(spark, db, database_location(spark, db))
+    catalog.register_table(spark, db, table, folder, runs.schema, fmt="parquet", partitions=partitions)
+    catalog.replace_partitions(spark, db, table, written, partitions)
     return written.groupBy("start_month", F.col("model_key").alias("model_name")).agg(F.count(F.lit(1)).alias("rows"))
 
 
 ANALYSES = [
     ("profile", lambda runs, st: outliers.profile_of(runs, [0.5], ["median"])),
-    ("zscore", lambda runs, st: outliers.zscore_outliers_of(runs, stats=st)),
-    ("iqr", lambda runs, st: outliers.iqr_outliers_of(runs, stats=st)),
-    ("percentile", lambda runs, st: outliers.percentile_outliers_of(runs, stats=st)),
-    ("combined", lambda runs, st: outliers.combined_outliers_of(runs, stats=st)),
+    ("zscore", lambda runs, st: outliers.zscore_outliers_of(runs, stats=st())),
+    ("iqr", lambda runs, st: outliers.iqr_outliers_of(runs, stats=st())),
+    ("percentile", lambda runs, st: outliers.percentile_outliers_of(runs, stats=st())),
+    ("combined", lambda runs, st: outliers.combined_outliers_of(runs, stats=st())),
     ("drift", lambda runs, st: drift.drift_alerts_of(runs)),
 ]
 
@@ -157,18 +164,19 @@ def outlier_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Run the six outlier analyses, store each result in its own folder and report row counts.
 
     The current runs are computed once and stored; all six analyses read that table, and the four
-    detectors share one statistics pass. A failing analysis is reported with status 'failed' and
-    does not stop the others.
+    detectors share one statistics pass. A failing analysis is reported with status 'failed', its
+    error is logged, and the others go on; failing statistics fail only the analyses that use them.
     """
     out = run_folder(spark, "outlier_report_batch")
     runs = materialize(outliers.current(spark, root), spark, "outlier_report_batch", "current_runs")
-    st = outliers.shared_stats(runs)
+    st = functools.cache(lambda: outliers.shared_stats(runs))
     rows = []
     for name, job in ANALYSES:
         try:
             path = save_result(job(runs, st), out, name)
             rows.append((name, spark.read.parquet(path).count(), "succeeded"))
         except Exception:  # reported as a failed analysis; the batch goes on
+            log.exception("analysis %s failed", name)
             rows.append((name, None, "failed"))
     return spark.createDataFrame(rows, "analysis string, row_count bigint, status string")
 
@@ -193,12 +201,14 @@ def merge_uploads_of(current: DataFrame, parsed: DataFrame) -> DataFrame:
     return latest_per_key(both, "run_id", order).select(*RUN_COLUMNS, "source")
 
 
-def merge_run_uploads(spark: SparkSession, root: str) -> DataFrame:
-    """Write the current runs table with uploaded corrections merged in; rerunning gives the same table."""
+def merge_run_uploads(spark: SparkSession, root: str, db: str = DATABASE, table: str = "merged_runs") -> DataFrame:
+    """Replace the table ``merged_runs`` by current runs with uploaded corrections; a rerun gives the same rows."""
     parsed, _ = parse_upload_lines(run_upload_lines(spark, root))
     merged = merge_uploads_of(current_runs(spark, root), parsed)
     folder = f"{run_folder(spark, 'merge_run_uploads')}/runs"
-    merged.write.mode("overwrite").parquet(folder)
+    merged.write.parquet(folder)
+    catalog.ensure_database(spark, db, database_location(spark, db))
+    catalog.replace_table(spark, db, table, folder, merged.schema, fmt="parquet")
     return spark.read.parquet(folder)
 
 

@@ -18,8 +18,8 @@ NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write comma-delimited files with one header line each, replacing what the folder held."""
-    df.write.mode("overwrite").options(**CSV_TEXT_OPTIONS).csv(path)
+    """Write comma-delimited files with one header line each into a new folder."""
+    df.write.options(**CSV_TEXT_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -30,8 +30,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """One JSON object per line; NULL fields omitted; timestamps as ISO text with microseconds."""
-    (df.write.mode("overwrite").option("timestampNTZFormat", NTZ_FORMAT)
+    """One JSON object per line in a new folder; NULL fields omitted; timestamps as ISO text with microseconds."""
+    (df.write.option("timestampNTZFormat", NTZ_FORMAT)
      .option("timestampFormat", NTZ_FORMAT).json(path))
 
 
@@ -44,7 +44,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
 
 
 def save_result(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
-    """Store a query result under ``root/name`` and return the folder."""
+    """Store a query result in the new folder ``root/name`` and return it."""
     path = f"{root.rstrip('/')}/{name}"
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.format(fmt).save(path)
     return path
