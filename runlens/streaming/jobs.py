@@ -6,15 +6,18 @@ checkpoint folder, so a stopped job resumes exactly where it left off. ``run_to_
 query with ``availableNow``: it consumes what has landed and stops, which is how a scheduler would
 run these jobs; a long-running deployment would use a processing-time trigger instead.
 
-Sinks that must upsert (latest version per key) are log-structured: every micro-batch writes its
-rows into its own ``batch_id=<n>`` partition, replaced as a whole if the batch is replayed, and
-readers keep the latest row per key (merge on read). Each batch therefore costs work in proportion
-to its own size, never to the size of the table.
+Sinks are logs by day of arrival. A micro-batch appends the rows that its days do not hold yet, so
+neither a repeated delivery nor a batch replayed after a failure adds a row, however late it lands,
+and no stored file is ever replaced. Tables of latest versions are merged on read. Each batch
+therefore costs work in proportion to its own days, never to the size of the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,60 +51,69 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
-def batch_log_writer(target: str, prepare: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch body writing ``prepare(batch)`` into partition ``batch_id=<n>`` of ``target``.
+def log_schema(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("arrival_day", T.DateType())])
 
-    Replaying a batch after a failure overwrites just that partition, so the sink is exactly-once.
+
+def append_stream(rows: DataFrame, sink: str, key: list[str], arrived: str, checkpoint: str,
+                  prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
+    """Append ``prepare(batch)`` of each micro-batch to the log ``sink``, one row per ``key``.
+
+    Repeated deliveries carry the same ``arrived`` time, so a batch is compared only with the stored
+    rows of its own days.
     """
+    spark = rows.sparkSession
+    schema = T.StructType(prepare(rows).schema.fields)
+    spark.createDataFrame([], log_schema(schema)).write.mode("ignore").partitionBy("arrival_day").parquet(sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = prepare(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(target))
-    return write
+        session = batch.sparkSession
+        new = (prepare(batch).dropDuplicates(key)
+               .withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrival_day": F.to_date(arrived)}))
+        days = [r[0] for r in batch.select(F.to_date(arrived)).distinct().collect()]
+        same_days = F.col("arrival_day").isin([d for d in days if d is not None])
+        stored = read_log(session, sink, schema).where(same_days | F.col("arrival_day").isNull() if None in days else same_days)
+        stored = stored.select(*[F.col(k).alias(f"stored_{k}") for k in key])
+        new = new.join(stored, reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in key]), "left_anti")
+        new.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(sink)
 
+    run_to_end(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
-def read_once(spark: SparkSession, target: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The rows of a batch log with repeated deliveries merged: one row per ``key`` over all batches.
 
-    Copies are identical, so any one serves. Merging on read needs no watermark, hence no row is
-    lost however late its file lands.
-    """
-    return read_log(spark, target, schema).drop("batch_id").dropDuplicates(key)
+def read_log(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    """The rows of a log with the batch that stored each and its day of arrival."""
+    return spark.read.schema(log_schema(schema)).parquet(sink)
 
 
-def read_log(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(target)
+def read_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
+    return read_log(spark, sink, schema).select(*schema.names)
 
 
 # ---------------------------------------------------------------- metric event ingest
 
 def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
-    """Append metric events to a batch log; ``read_once`` on metric_id merges repeated deliveries.
-
-    Copies that land together are dropped before they are written.
-    """
-    writer = batch_log_writer(sink, lambda batch: batch.dropDuplicates(["metric_id"]))
-    run_to_end(read_feed(spark, feed, schema).writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint))
+    """Append metric events to a table that holds each metric_id once."""
+    append_stream(read_feed(spark, feed, schema), sink, ["metric_id"], "received_at", checkpoint)
 
 
 # ---------------------------------------------------------------- run upserts
 
+REPORT_KEY = ["run_id", "ingested_at"]
+
+
 def upsert_runs(spark: SparkSession, feed: str, target: str, checkpoint: str, schema: T.StructType) -> None:
     """Upsert run reports by run_id into a log-structured table; the latest ingested_at wins."""
-    writer = batch_log_writer(target, current_runs)
-    run_to_end(read_feed(spark, feed, schema).writeStream.foreachBatch(writer)
-               .option("checkpointLocation", checkpoint))
+    append_stream(read_feed(spark, feed, schema), target, REPORT_KEY, "ingested_at", checkpoint, current_runs)
 
 
 def read_current_runs(spark: SparkSession, target: str, schema: T.StructType,
                       snapshot: str | None = None) -> DataFrame:
     """Merge on read: per run_id the stored row with the greatest ingested_at.
 
-    With a ``snapshot`` written by ``compact_runs``, only log partitions newer than the snapshot are
-    read next to it (partition pruning on batch_id), so reads stay bounded as the log grows.
+    With a ``snapshot`` written by ``compact_runs``, only log rows of later batches are read next to
+    it (files of earlier batches are skipped by their statistics), so reads stay bounded as the log grows.
     """
-    log = read_log(spark, target, schema)
+    log = read_log(spark, target, schema).drop("arrival_day")
     if snapshot is None:
         return current_runs(log).drop("batch_id")
     snap = spark.read.parquet(snapshot)
@@ -113,13 +125,13 @@ def read_current_runs(spark: SparkSession, target: str, schema: T.StructType,
 def compact_runs(spark: SparkSession, target: str, schema: T.StructType, snapshot: str) -> DataFrame:
     """Write the merged view of a run log as a snapshot table (one row per run_id).
 
-    Readers can start from the snapshot plus the log partitions written after it; the log itself is
-    left in place, so compaction never races with a running stream.
+    ``snapshot`` is a new folder. Readers can start from it plus the log rows of later batches; the
+    log itself is left in place, so compaction never races with a running stream.
     """
-    merged = read_log(spark, target, schema)
+    merged = read_log(spark, target, schema).drop("arrival_day")
     last = merged.agg(F.max("batch_id")).first()[0]
     snap = current_runs(merged).drop("batch_id").withColumn("through_batch", F.lit(last).cast("long"))
-    snap.write.mode("overwrite").parquet(snapshot)
+    snap.write.parquet(snapshot)
     return spark.read.parquet(snapshot)
 
 
@@ -131,35 +143,28 @@ def store_baseline(runs: DataFrame, cutoff: str, folder: str) -> DataFrame:
                           PROFILE_METRICS)
     stats = before.agg(*[F.avg(m).alias(f"{m}__mean") for m in PROFILE_METRICS],
                        *[F.stddev_samp(m).alias(f"{m}__stddev") for m in PROFILE_METRICS])
-    stats.write.mode("overwrite").parquet(folder)
+    stats.write.parquet(folder)
     return runs.sparkSession.read.parquet(folder)
 
 
 def zscore_alerts(spark: SparkSession, feed: str, baseline: DataFrame, cutoff: str, sink: str, checkpoint: str,
                   schema: T.StructType) -> None:
-    """Alert on each run report ingested from ``cutoff`` on whose z-score exceeds 3; see ``read_reports``."""
+    """Alert once on each run report ingested from ``cutoff`` on whose z-score exceeds 3 (rows of ``ZSCORE_ALERTS``)."""
     lit = stat_literal_map(baseline)
     rows = read_feed(spark, feed, schema).where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     zs = [zscore(e, lit[f"{m}__mean"], lit[f"{m}__stddev"]) for m, e in metric_exprs(PROFILE_METRICS).items()]
     top = F.array_max(F.filter(F.array(*zs), lambda z: z.isNotNull()))
     alerts = rows.select("run_id", "ingested_at", top.alias("_z")).where(F.col("_z") > 3).select(
         "run_id", "ingested_at", F.round("_z", 2).alias("max_zscore"))
-    run_to_end(alerts.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
-               .option("checkpointLocation", checkpoint))
+    append_stream(alerts, sink, REPORT_KEY, "ingested_at", checkpoint)
 
 
-REPORT_KEY = ["run_id", "ingested_at"]
 ZSCORE_ALERTS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
                               T.StructField("max_zscore", T.DoubleType())])
 RULE_ALERTS = T.StructType([T.StructField("run_id", T.StringType()), T.StructField("ingested_at", T.TimestampNTZType()),
                             T.StructField("rules", T.ArrayType(T.StringType()))])
 
 
-def read_reports(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The alerts of a report stream (``ZSCORE_ALERTS`` or ``RULE_ALERTS``), one per distinct report."""
-    return read_once(spark, sink, schema, REPORT_KEY)
-
-
 # ---------------------------------------------------------------- rule alerts
 
 RULE_NAMES = ["high_cost", "long_training", "negative_accuracy", "perfect_accuracy", "tiny_dataset"]
@@ -172,12 +177,11 @@ def rule_checks() -> dict[str, Column]:
 
 
 def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
-    """Alert on each run report breaking a domain rule, listing the broken rules; see ``read_reports``."""
+    """Alert once on each run report breaking a domain rule, listing the broken rules (rows of ``RULE_ALERTS``)."""
     checks = rule_checks()
     names = F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in RULE_NAMES]), lambda x: x.isNotNull())
     alerts = read_feed(spark, feed, schema).select("run_id", "ingested_at", names.alias("rules")).where(F.size("rules") > 0)
-    run_to_end(alerts.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
-               .option("checkpointLocation", checkpoint))
+    append_stream(alerts, sink, REPORT_KEY, "ingested_at", checkpoint)
 
 
 # ---------------------------------------------------------------- drift in order of ingestion
@@ -193,8 +197,7 @@ def drift_alerts_stream(spark: SparkSession, feed: str, sink: str, checkpoint: s
     kept = (read_feed(spark, feed, schema).where(F.col("status") == "completed")
             .select("run_id", "ingested_at", model_key("model_name").alias("model_name"),
                     nan_to_null("accuracy").alias("accuracy")))
-    run_to_end(kept.writeStream.foreachBatch(batch_log_writer(sink, lambda batch: batch.dropDuplicates(REPORT_KEY)))
-               .option("checkpointLocation", checkpoint))
+    append_stream(kept, sink, REPORT_KEY, "ingested_at", checkpoint)
 
 
 def read_drift_alerts(spark: SparkSession, sink: str, threshold: float = 0.1) -> DataFrame:
@@ -203,7 +206,7 @@ def read_drift_alerts(spark: SparkSession, sink: str, threshold: float = 0.1) ->
     Runs are compared in (ingested_at, run_id) order over all batches, so a report that lands late
     takes its place in the series, and the run after it is compared with it.
     """
-    runs = read_once(spark, sink, DRIFT_RUNS, REPORT_KEY)
+    runs = read_rows(spark, sink, DRIFT_RUNS)
     series = with_preceding(runs, ["model_name"], ["ingested_at", "run_id"], F.to_date("ingested_at"), 1,
                             lambda w: {"prev_accuracy": F.lag("accuracy").over(w)})
     return (series.where(F.abs(F.col("accuracy") - F.col("prev_accuracy")) > threshold)
@@ -212,53 +215,104 @@ def read_drift_alerts(spark: SparkSession, sink: str, threshold: float = 0.1) ->
 
 # ---------------------------------------------------------------- hourly metric windows
 
+LATE_HOURS = 24
+HOUR = 3_600_000_000  # microseconds
 WINDOW_EVENTS = T.StructType([
     T.StructField("metric_id", T.LongType()), T.StructField("metric_name", T.StringType()),
-    T.StructField("logged_at", T.TimestampNTZType()), T.StructField("value", T.DoubleType()),
+    T.StructField("logged_at", T.TimestampNTZType()), T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("value", T.DoubleType()),
 ])
+WINDOWS = T.StructType([
+    T.StructField("metric_name", T.StringType()), T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("events", T.LongType()), T.StructField("mean_value", T.DoubleType()),
+    T.StructField("min_value", T.DoubleType()), T.StructField("max_value", T.DoubleType()),
+])
+EMITTED = T.StructType([*WINDOWS.fields, T.StructField("through_batch", T.LongType())])
+PROGRESS = T.StructType([T.StructField("through_batch", T.LongType()), T.StructField("closed_until", T.TimestampNTZType())])
 
 
-def on_time(max_lag_hours: float = 24.0) -> Column:
-    return hours_between(F.col("received_at"), F.col("logged_at")) <= max_lag_hours
+def on_time() -> Column:
+    return hours_between(F.col("received_at"), F.col("logged_at")) <= LATE_HOURS
 
 
 def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, late_sink: str, checkpoint: str,
                                  schema: T.StructType) -> None:
-    """Log the on-time events of each batch for ``read_windows``; late events go to a side sink."""
+    """Log on-time events below ``target``, emit the windows that became final, and send late events to a side sink."""
     feed_rows = read_feed(spark, feed, schema).withColumn("metric_name", metric_key("metric_name"))
-    events = feed_rows.where(on_time()).select("metric_id", "metric_name", "logged_at", finite_or_null("value").alias("value"))
-    run_to_end(events.writeStream.foreachBatch(batch_log_writer(target, lambda batch: batch.dropDuplicates(["metric_id"])))
-               .option("checkpointLocation", f"{checkpoint}/windows"))
+    events = feed_rows.where(on_time()).select("metric_id", "metric_name", "logged_at", "received_at", finite_or_null("value").alias("value"))
+    append_stream(events, f"{target}/events", ["metric_id"], "received_at", f"{checkpoint}/windows")
     late = feed_rows.where(~on_time()).select(
         "metric_id", "run_id", "metric_name", "logged_at", "received_at",
         hours_between(F.col("received_at"), F.col("logged_at")).alias("lag_hours"))
-    run_to_end(late.writeStream.foreachBatch(batch_log_writer(late_sink, lambda batch: batch.dropDuplicates(["metric_id"])))
-               .option("checkpointLocation", f"{checkpoint}/late"))
+    append_stream(late, late_sink, ["metric_id"], "received_at", f"{checkpoint}/late")
+    emit_windows(spark, target)
 
 
-def read_windows(spark: SparkSession, target: str, final_only: bool = False,
-                 lateness_hours: float = 25.0) -> DataFrame:
-    """Hourly tumbling-window statistics per metric by log time, over the events of all batches.
+def ntz(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
 
-    Events are merged on read, so an on-time event counts in whatever order its file lands. With
-    ``final_only`` only windows that no on-time event of an ordered feed can still change are
-    returned: those ending before the latest logged hour minus the lateness.
-    """
+
+def window_start() -> Column:
     micros = ntz_micros("logged_at")
-    hour = micros_to_ntz(micros - F.pmod(micros, F.lit(3_600_000_000)))
-    windows = (read_once(spark, target, WINDOW_EVENTS, ["metric_id"]).groupBy("metric_name", hour.alias("window_start"))
-               .agg(F.count(F.lit(1)).alias("events"), F.avg("value").alias("mean_value"),
-                    F.min("value").alias("min_value"), F.max("value").alias("max_value")))
-    # Stored, so that the events are merged once, however often the windows are used.
-    windows = materialize(windows, spark, "metric_windows", "windows")
-    if not final_only:
-        return windows
-    newest = read_log(spark, target, WINDOW_EVENTS).agg(F.max(hour)).first()[0]
-    if newest is None:
-        return windows
-    cutoff = F.lit(newest).cast("timestamp_ntz")
-    ends = F.timestamp_add("HOUR", F.lit(1), F.col("window_start"))
-    return windows.where(F.timestamp_diff("MICROSECOND", ends, cutoff) >= F.lit(int((lateness_hours - 1) * 3.6e9)))
+    return micros_to_ntz(micros - F.pmod(micros, F.lit(HOUR)))
+
+
+def window_stats(events: DataFrame) -> DataFrame:
+    return (events.groupBy("metric_name", window_start().alias("window_start"))
+            .agg(F.count(F.lit(1)).alias("events"), F.avg("value").alias("mean_value"),
+                 F.min("value").alias("min_value"), F.max("value").alias("max_value")))
+
+
+def window_progress(spark: SparkSession, target: str) -> tuple:
+    """The last batch whose events were considered, and the hour up to which windows were emitted."""
+    spark.createDataFrame([], PROGRESS).write.mode("ignore").parquet(f"{target}/progress")
+    return tuple(spark.read.schema(PROGRESS).parquet(f"{target}/progress").agg(F.max("through_batch"), F.max("closed_until")).first())
+
+
+def emit_windows(spark: SparkSession, target: str) -> None:
+    """Append the windows that became final since the last call to ``target``/emitted.
+
+    A window is final when a day has passed between its end and the latest arrival: an event that
+    still comes is late. Each is emitted once. Only if a file lands out of order with on-time events
+    of an emitted window is that window computed anew and emitted again, with a greater
+    ``through_batch``. Only files with events of the hours due are read, by their statistics.
+    """
+    spark.createDataFrame([], EMITTED).write.mode("ignore").parquet(f"{target}/emitted")
+    seen, closed = window_progress(spark, target)
+    log = read_log(spark, f"{target}/events", WINDOW_EVENTS)
+    fresh = log if seen is None else log.where(F.col("batch_id") > seen)
+    last_day = log.agg(F.max("arrival_day")).first()[0]
+    through = fresh.agg(F.max("batch_id")).first()[0]
+    if through is None or last_day is None:
+        return
+    newest = log.where(F.col("arrival_day") == last_day).agg(F.max("received_at")).first()[0]
+    until = newest.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=LATE_HOURS)
+    touched = fresh.where(F.col("logged_at") < ntz(until))
+    if closed is not None:  # windows that had all their events before and only now became final
+        touched = touched.union(log.where((F.col("logged_at") >= ntz(closed)) & (F.col("logged_at") < ntz(until))))
+    due = touched.select(F.col("metric_name").alias("due_name"), window_start().alias("due_start")).distinct()
+    due = materialize(due, spark, "metric_windows", "due")
+    first, last = due.agg(F.min("due_start"), F.max("due_start")).first()
+    if first is not None:
+        hours = (F.col("logged_at") >= ntz(first)) & (F.col("logged_at") < ntz(last + dt.timedelta(hours=1)))
+        same = F.col("metric_name").eqNullSafe(F.col("due_name")) & (window_start() == F.col("due_start"))
+        final = window_stats(log.where(hours).join(due, same, "left_semi"))
+        final.withColumn("through_batch", F.lit(through)).write.mode("append").parquet(f"{target}/emitted")
+    spark.createDataFrame([(through, max(until, closed or until))], PROGRESS).write.mode("append").parquet(f"{target}/progress")
+
+
+def read_windows(spark: SparkSession, target: str, final_only: bool = False) -> DataFrame:
+    """Hourly statistics per metric by log time: the emitted windows and, unless ``final_only``, those still open."""
+    _, closed = window_progress(spark, target)
+    emitted = spark.read.schema(EMITTED).parquet(f"{target}/emitted")
+    final = emitted.groupBy("metric_name", "window_start").agg(
+        F.max(F.struct("through_batch", *WINDOWS.names[2:])).alias("w")).select("metric_name", "window_start", "w.*").drop("through_batch")
+    if final_only:
+        return final
+    log = read_log(spark, f"{target}/events", WINDOW_EVENTS)
+    if closed is not None:
+        log = log.where(F.col("logged_at") >= ntz(closed))
+    return final.unionByName(window_stats(log))
 
 
 # ---------------------------------------------------------------- incremental combined scoring
@@ -273,7 +327,7 @@ def store_score_stats(runs: DataFrame, folder: str) -> DataFrame:
     """The fixed statistics of the combined score (means, stddevs, quartiles) over all current runs."""
     cur = clean_values(current_runs(runs), PROFILE_METRICS + ["loss"])
     names = ["cost_usd", "accuracy", "training_hours"]
-    wide_stats(metric_summary(cur, metric_exprs(names), probs=[0.25, 0.75]), names).write.mode("overwrite").parquet(folder)
+    wide_stats(metric_summary(cur, metric_exprs(names), probs=[0.25, 0.75]), names).write.parquet(folder)
     return runs.sparkSession.read.parquet(folder)
 
 
@@ -281,9 +335,9 @@ def score_batches(spark: SparkSession, feed: str, stats: DataFrame, target: str,
                   schema: T.StructType) -> None:
     """Rescore each batch's newest run versions with the ten flags and replace their alerts.
 
-    Every rescored run gets a row in the batch's partition, also when it no longer qualifies, so a
-    later version can clear an earlier alert; ``read_alerts`` keeps each run's latest row and then
-    the rows scoring at least 2. The checkpoint records processed batches, so none runs twice.
+    Every rescored version gets a row, also when it does not qualify, so a later version can clear
+    an earlier alert; ``read_alerts`` keeps the row of each run's latest version and then the rows
+    scoring at least 2.
     """
     lit = stat_literal_map(stats)
 
@@ -293,11 +347,9 @@ def score_batches(spark: SparkSession, feed: str, stats: DataFrame, target: str,
         return scored.select("run_id", score(score_conditions(scored)).alias("outlier_score"),
                              first_cause(cause_rules()).alias("likely_cause"), "ingested_at")
 
-    run_to_end(read_feed(spark, feed, schema).writeStream.foreachBatch(batch_log_writer(target, prepare))
-               .option("checkpointLocation", checkpoint))
+    append_stream(read_feed(spark, feed, schema), target, REPORT_KEY, "ingested_at", checkpoint, prepare)
 
 
 def read_alerts(spark: SparkSession, target: str, min_score: int = 2) -> DataFrame:
-    log = read_log(spark, target, ALERT_OUT)
-    latest = latest_per_key(log, "run_id", [F.col("batch_id").desc(), F.col("ingested_at").desc()])
+    latest = latest_per_key(read_rows(spark, target, ALERT_OUT), "run_id", [F.col("ingested_at").desc()])
     return latest.where(F.col("outlier_score") >= min_score).select("run_id", "outlier_score", "likely_cause")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ def test_rule_alerts_of_late_files(spark, sf0001):
     checks = jobs.rule_checks()
     broken = runs.where(F.coalesce(F.array_contains(F.array(*checks.values()), True), F.lit(False)))
     want = {(r.run_id, r.ingested_at) for r in broken.select("run_id", "ingested_at").distinct().collect()}
-    got = [(r.run_id, r.ingested_at) for r in jobs.read_reports(spark, f"{base}/sink", jobs.RULE_ALERTS).collect()]
+    got = [(r.run_id, r.ingested_at) for r in jobs.read_rows(spark, f"{base}/sink", jobs.RULE_ALERTS).collect()]
     assert want and len(got) == len(set(got)) and set(got) == want
 
 
@@ -37,10 +39,57 @@ def test_metric_events_of_late_files(spark, sf0001):
     events = run_metrics(spark, sf0001)
     base = landed(events, "received_at", spark, "late_events")
     jobs.ingest_metric_events(spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", events.schema)
-    got = jobs.read_once(spark, f"{base}/sink", events.schema, ["metric_id"])
+    got = jobs.read_rows(spark, f"{base}/sink", events.schema)
     assert got.count() == events.select("metric_id").distinct().count() == got.select("metric_id").distinct().count()
 
 
+def test_a_replayed_feed_adds_no_row(spark, sf0001):
+    runs = training_runs(spark, sf0001)
+    base = landed(runs, "ingested_at", spark, "replayed_reports")
+    for attempt in ("first", "second"):  # a lost checkpoint replays every batch
+        jobs.rule_alerts(spark, f"{base}/feed", f"{base}/sink", f"{base}/{attempt}", runs.schema)
+        stored = spark.read.parquet(f"{base}/sink")
+        assert stored.count() == stored.select("run_id", "ingested_at").distinct().count() > 0
+    assert stored.select(F.countDistinct("batch_id")).first()[0] <= 4
+
+
+EVENTS = "metric_id long, run_id string, metric_name string, value double, logged_at timestamp_ntz, received_at timestamp_ntz"
+
+
+def test_windows_are_emitted_once_and_corrected_by_late_files(spark):
+    base, start = run_folder(spark, "emitted_windows"), dt.datetime(2024, 3, 1)
+    hourly = [(i, "r", "loss", float(i), start + dt.timedelta(minutes=40 * i), start + dt.timedelta(minutes=40 * i + 20 * (i % 70)))
+              for i in range(150)]
+    held_back = [e for e in hourly if e[0] in (10, 11)]
+    arrived = sorted((e for e in hourly if e not in held_back), key=lambda e: e[5])
+
+    def land_and_run(events):
+        spark.createDataFrame(events, EVENTS).coalesce(1).write.mode("append").parquet(f"{base}/feed")
+        schema = spark.read.parquet(f"{base}/feed").schema
+        jobs.windowed_metric_stats_stream(spark, f"{base}/feed", f"{base}/windows", f"{base}/late", f"{base}/checkpoint", schema)
+        return [tuple(r) for r in spark.read.parquet(f"{base}/windows/emitted").select("window_start", "events", "mean_value").collect()]
+
+    def windows(events, until=dt.datetime.max):
+        found = {}
+        for e in events:
+            if e[4] < until:
+                found.setdefault(e[4].replace(minute=0), []).append(e[3])
+        return {(hour, len(v), sum(v) / len(v)) for hour, v in found.items()}
+
+    for part in (arrived[:60], arrived[60:61], arrived[61:]):
+        emitted = land_and_run(part)
+        so_far = arrived[: arrived.index(part[-1]) + 1]
+        until = so_far[-1][5].replace(minute=0) - dt.timedelta(hours=24)
+        assert len(emitted) == len(set(emitted)) and set(emitted) == windows(so_far, until)
+    corrected = land_and_run(held_back + arrived[:5])
+    changed = windows(hourly, until) - windows(arrived, until)
+    assert changed and sorted(corrected) == sorted([*emitted, *changed])
+    final = jobs.read_windows(spark, f"{base}/windows", final_only=True)
+    assert {(r.window_start, r.events, r.mean_value) for r in final.collect()} == windows(hourly, until)
+    everything = jobs.read_windows(spark, f"{base}/windows").collect()
+    assert {(r.window_start, r.events, r.mean_value) for r in everything} == windows(hourly) and len(everything) == len(windows(hourly))
+
+
 def test_windows_of_late_files(spark, sf0001):
     events = run_metrics(spark, sf0001)
     base = landed(events, "received_at", spark, "late_windows")
