@@ -6,10 +6,10 @@ checkpoint folder, so a stopped job resumes exactly where it left off. ``run_to_
 query with ``availableNow``: it consumes what has landed and stops, which is how a scheduler would
 run these jobs; a long-running deployment would use a processing-time trigger instead.
 
-Sinks are logs by day of arrival. A micro-batch appends the rows that its days do not hold yet, so
+Sinks are logs by month of arrival. A micro-batch appends the rows that are not stored yet, so
 neither a repeated delivery nor a batch replayed after a failure adds a row, however late it lands,
 and no stored file is ever replaced. Tables of latest versions are merged on read. Each batch
-therefore costs work in proportion to its own days, never to the size of the table.
+therefore costs work in proportion to the time that its rows span, never to the size of the table.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from runlens.functions.columns import (finite_or_null, hours_between, metric_key, micros_to_ntz, model_key, nan_to_null,
+from runlens.functions.columns import (finite_or_null, hours_between, metric_key, micros_to_ntz, model_key, month_start, nan_to_null,
                                        ntz_micros)
 from runlens.functions.shipping import ship_by_value
 from runlens.operators.detect import stat_literal_map, zscore
@@ -51,37 +51,43 @@ def run_to_end(writer) -> None:
         raise query.exception()
 
 
+def ntz(time: dt.datetime) -> Column:
+    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
+
+
 def log_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("arrival_day", T.DateType())])
+    return T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("arrival_month", T.DateType())])
 
 
 def append_stream(rows: DataFrame, sink: str, key: list[str], arrived: str, checkpoint: str,
                   prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> None:
     """Append ``prepare(batch)`` of each micro-batch to the log ``sink``, one row per ``key``.
 
-    Repeated deliveries carry the same ``arrived`` time, so a batch is compared only with the stored
-    rows of its own days.
+    Repeated deliveries carry the same ``arrived`` time, so a batch is compared only with stored rows
+    that arrived in the time it spans: other months are pruned, other files skipped by their statistics.
     """
     spark = rows.sparkSession
     schema = T.StructType(prepare(rows).schema.fields)
-    spark.createDataFrame([], log_schema(schema)).write.mode("ignore").partitionBy("arrival_day").parquet(sink)
+    spark.createDataFrame([], log_schema(schema)).write.mode("ignore").partitionBy("arrival_month").parquet(sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new = (prepare(batch).dropDuplicates(key)
-               .withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrival_day": F.to_date(arrived)}))
-        days = [r[0] for r in batch.select(F.to_date(arrived)).distinct().collect()]
-        same_days = F.col("arrival_day").isin([d for d in days if d is not None])
-        stored = read_log(session, sink, schema).where(same_days | F.col("arrival_day").isNull() if None in days else same_days)
-        stored = stored.select(*[F.col(k).alias(f"stored_{k}") for k in key])
+               .withColumns({"batch_id": F.lit(batch_id).cast("long"), "arrival_month": month_start(arrived)}))
+        same_time = F.col(arrived).isNull() & F.col("arrival_month").isNull()
+        first, last = batch.agg(F.min(arrived), F.max(arrived)).first()
+        if first is not None:
+            months = F.col("arrival_month").between(first.date().replace(day=1), last.date())
+            same_time = same_time | (months & F.col(arrived).between(ntz(first), ntz(last)))
+        stored = read_log(session, sink, schema).where(same_time).select(*[F.col(k).alias(f"stored_{k}") for k in key])
         new = new.join(stored, reduce(and_, [F.col(k).eqNullSafe(F.col(f"stored_{k}")) for k in key]), "left_anti")
-        new.hint("rebalance", "arrival_day").write.mode("append").partitionBy("arrival_day").parquet(sink)
+        new.write.mode("append").partitionBy("arrival_month").parquet(sink)
 
     run_to_end(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def read_log(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
-    """The rows of a log with the batch that stored each and its day of arrival."""
+    """The rows of a log with the batch that stored each and its month of arrival."""
     return spark.read.schema(log_schema(schema)).parquet(sink)
 
 
@@ -113,13 +119,13 @@ def read_current_runs(spark: SparkSession, target: str, schema: T.StructType,
     With a ``snapshot`` written by ``compact_runs``, only log rows of later batches are read next to
     it (files of earlier batches are skipped by their statistics), so reads stay bounded as the log grows.
     """
-    log = read_log(spark, target, schema).drop("arrival_day")
+    log = read_log(spark, target, schema).select(*schema.names, "batch_id")
     if snapshot is None:
         return current_runs(log).drop("batch_id")
     snap = spark.read.parquet(snapshot)
     through = snap.agg(F.max("through_batch")).first()[0]
     newer = log.where(F.col("batch_id") > F.lit(through if through is not None else -1)).drop("batch_id")
-    return current_runs(snap.drop("through_batch").unionByName(newer))
+    return current_runs(snap.select(*schema.names).unionByName(newer))
 
 
 def compact_runs(spark: SparkSession, target: str, schema: T.StructType, snapshot: str) -> DataFrame:
@@ -128,7 +134,7 @@ def compact_runs(spark: SparkSession, target: str, schema: T.StructType, snapsho
     ``snapshot`` is a new folder. Readers can start from it plus the log rows of later batches; the
     log itself is left in place, so compaction never races with a running stream.
     """
-    merged = read_log(spark, target, schema).drop("arrival_day")
+    merged = read_log(spark, target, schema).drop("arrival_month")
     last = merged.agg(F.max("batch_id")).first()[0]
     snap = current_runs(merged).drop("batch_id").withColumn("through_batch", F.lit(last).cast("long"))
     snap.write.parquet(snapshot)
@@ -248,10 +254,6 @@ def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, la
     emit_windows(spark, target)
 
 
-def ntz(time: dt.datetime) -> Column:
-    return F.lit(time.isoformat(" ")).cast("timestamp_ntz")
-
-
 def window_start() -> Column:
     micros = ntz_micros("logged_at")
     return micros_to_ntz(micros - F.pmod(micros, F.lit(HOUR)))
@@ -281,12 +283,11 @@ def emit_windows(spark: SparkSession, target: str) -> None:
     seen, closed = window_progress(spark, target)
     log = read_log(spark, f"{target}/events", WINDOW_EVENTS)
     fresh = log if seen is None else log.where(F.col("batch_id") > seen)
-    last_day = log.agg(F.max("arrival_day")).first()[0]
-    through = fresh.agg(F.max("batch_id")).first()[0]
-    if through is None or last_day is None:
+    through, newest = fresh.agg(F.max("batch_id"), F.max("received_at")).first()
+    if newest is None:
         return
-    newest = log.where(F.col("arrival_day") == last_day).agg(F.max("received_at")).first()[0]
     until = newest.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=LATE_HOURS)
+    until = max(until, closed or until)
     touched = fresh.where(F.col("logged_at") < ntz(until))
     if closed is not None:  # windows that had all their events before and only now became final
         touched = touched.union(log.where((F.col("logged_at") >= ntz(closed)) & (F.col("logged_at") < ntz(until))))
@@ -298,7 +299,7 @@ def emit_windows(spark: SparkSession, target: str) -> None:
         same = F.col("metric_name").eqNullSafe(F.col("due_name")) & (window_start() == F.col("due_start"))
         final = window_stats(log.where(hours).join(due, same, "left_semi"))
         final.withColumn("through_batch", F.lit(through)).write.mode("append").parquet(f"{target}/emitted")
-    spark.createDataFrame([(through, max(until, closed or until))], PROGRESS).write.mode("append").parquet(f"{target}/progress")
+    spark.createDataFrame([(through, until)], PROGRESS).write.mode("append").parquet(f"{target}/progress")
 
 
 def read_windows(spark: SparkSession, target: str, final_only: bool = False) -> DataFrame:

@@ -26,7 +26,6 @@ def spark():
         "spark.driver.memory": "8g",
     })
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", work)
         s.sparkContext.setCheckpointDir(work)
     s.sparkContext.setLogLevel("ERROR")
     yield s
