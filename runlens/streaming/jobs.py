@@ -97,9 +97,10 @@ def read_rows(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame
 
 # ---------------------------------------------------------------- metric event ingest
 
-def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
+                         files_per_batch: int = FILES_PER_BATCH) -> None:
     """Append metric events to a table that holds each metric_id once."""
-    append_stream(read_feed(spark, feed, schema), sink, ["metric_id"], "received_at", checkpoint)
+    append_stream(read_feed(spark, feed, schema, files_per_batch), sink, ["metric_id"], "received_at", checkpoint)
 
 
 # ---------------------------------------------------------------- run upserts
@@ -242,9 +243,9 @@ def on_time() -> Column:
 
 
 def windowed_metric_stats_stream(spark: SparkSession, feed: str, target: str, late_sink: str, checkpoint: str,
-                                 schema: T.StructType) -> None:
+                                 schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Log on-time events below ``target``, emit the windows that became final, and send late events to a side sink."""
-    feed_rows = read_feed(spark, feed, schema).withColumn("metric_name", metric_key("metric_name"))
+    feed_rows = read_feed(spark, feed, schema, files_per_batch).withColumn("metric_name", metric_key("metric_name"))
     events = feed_rows.where(on_time()).select("metric_id", "metric_name", "logged_at", "received_at", finite_or_null("value").alias("value"))
     append_stream(events, f"{target}/events", ["metric_id"], "received_at", f"{checkpoint}/windows")
     late = feed_rows.where(~on_time()).select(
@@ -333,7 +334,7 @@ def store_score_stats(runs: DataFrame, folder: str) -> DataFrame:
 
 
 def score_batches(spark: SparkSession, feed: str, stats: DataFrame, target: str, checkpoint: str,
-                  schema: T.StructType) -> None:
+                  schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Rescore each batch's newest run versions with the ten flags and replace their alerts.
 
     Every rescored version gets a row, also when it does not qualify, so a later version can clear
@@ -348,7 +349,7 @@ def score_batches(spark: SparkSession, feed: str, stats: DataFrame, target: str,
         return scored.select("run_id", score(score_conditions(scored)).alias("outlier_score"),
                              first_cause(cause_rules()).alias("likely_cause"), "ingested_at")
 
-    append_stream(read_feed(spark, feed, schema), target, REPORT_KEY, "ingested_at", checkpoint, prepare)
+    append_stream(read_feed(spark, feed, schema, files_per_batch), target, REPORT_KEY, "ingested_at", checkpoint, prepare)
 
 
 def read_alerts(spark: SparkSession, target: str, min_score: int = 2) -> DataFrame:

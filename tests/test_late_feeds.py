@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -135,3 +136,27 @@ def test_manifest_lists_the_planted_runs(spark, sf0001):
     manifest = {r.anomaly_kind: r for r in sampling.anomaly_manifest(spark, sf0001).collect()}
     assert set(manifest) == set(sampling.KINDS) and all(r.runs == 5 and r.run_ids == sorted(r.run_ids) for r in manifest.values())
     assert {run: kind for kind, r in manifest.items() for run in r.run_ids} == planted
+
+
+REPORTS = ("run_id string, timestamp string, model_name string, framework string, dataset_size int, training_hours double, "
+           "gpu_memory_gb int, accuracy double, loss double, num_epochs int, learning_rate double, batch_size int, cost_usd double, "
+           "status string, ingested_at timestamp_ntz")
+FOUR_FILES = {
+    "score_batches": lambda spark, runs, base: jobs.score_batches(
+        spark, f"{base}/feed", jobs.store_score_stats(runs, f"{base}/stats"), f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
+}
+
+
+@pytest.mark.parametrize("job", FOUR_FILES)
+def test_a_batch_takes_the_files_asked_for(spark, job):
+    base, start = run_folder(spark, "files_per_batch"), dt.datetime(2024, 3, 1)
+    rows = [(f"r{i}", None, "m", "f", 5000, 2.0 + i % 3, 16, i % 2 / 2, 0.5, 3, 0.1, 32, 9e6 if i == 79 else 10.0 + i % 5, "completed",
+             start + dt.timedelta(hours=i)) for i in range(80)]
+    runs = spark.createDataFrame(rows, REPORTS)
+    runs.repartition(8).write.parquet(f"{base}/feed")
+    FOUR_FILES[job](spark, runs, base)
+    stored = spark.read.parquet(f"{base}/sink")
+    whole = job in ("score_batches", "drift_alerts_stream", "upsert_runs")
+    assert stored.count() == (80 if whole else 1)
+    batches = spark.read.text(f"{base}/checkpoint/commits").select(F.input_file_name()).distinct()
+    assert batches.count() == 2
