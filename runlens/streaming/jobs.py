@@ -199,9 +199,10 @@ DRIFT_RUNS = T.StructType([
 ])
 
 
-def drift_alerts_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+def drift_alerts_stream(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
+                        files_per_batch: int = FILES_PER_BATCH) -> None:
     """Log the completed runs of each batch with their accuracy; see ``read_drift_alerts``."""
-    kept = (read_feed(spark, feed, schema).where(F.col("status") == "completed")
+    kept = (read_feed(spark, feed, schema, files_per_batch).where(F.col("status") == "completed")
             .select("run_id", "ingested_at", model_key("model_name").alias("model_name"),
                     nan_to_null("accuracy").alias("accuracy")))
     append_stream(kept, sink, REPORT_KEY, "ingested_at", checkpoint)

@@ -144,6 +144,8 @@ REPORTS = ("run_id string, timestamp string, model_name string, framework string
 FOUR_FILES = {
     "score_batches": lambda spark, runs, base: jobs.score_batches(
         spark, f"{base}/feed", jobs.store_score_stats(runs, f"{base}/stats"), f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
+    "drift_alerts_stream": lambda spark, runs, base: jobs.drift_alerts_stream(
+        spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
 }
 
 
