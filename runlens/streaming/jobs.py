@@ -183,11 +183,12 @@ def rule_checks() -> dict[str, Column]:
             "tiny_dataset": F.col("dataset_size") < 100, "high_cost": cost > 1500, "long_training": hours > 100}
 
 
-def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType) -> None:
+def rule_alerts(spark: SparkSession, feed: str, sink: str, checkpoint: str, schema: T.StructType,
+                files_per_batch: int = FILES_PER_BATCH) -> None:
     """Alert once on each run report breaking a domain rule, listing the broken rules (rows of ``RULE_ALERTS``)."""
     checks = rule_checks()
     names = F.filter(F.array(*[F.when(checks[n], F.lit(n)) for n in RULE_NAMES]), lambda x: x.isNotNull())
-    alerts = read_feed(spark, feed, schema).select("run_id", "ingested_at", names.alias("rules")).where(F.size("rules") > 0)
+    alerts = read_feed(spark, feed, schema, files_per_batch).select("run_id", "ingested_at", names.alias("rules")).where(F.size("rules") > 0)
     append_stream(alerts, sink, REPORT_KEY, "ingested_at", checkpoint)
 
 

@@ -146,6 +146,8 @@ FOUR_FILES = {
         spark, f"{base}/feed", jobs.store_score_stats(runs, f"{base}/stats"), f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
     "drift_alerts_stream": lambda spark, runs, base: jobs.drift_alerts_stream(
         spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
+    "rule_alerts": lambda spark, runs, base: jobs.rule_alerts(
+        spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
 }
 
 
