@@ -108,9 +108,10 @@ def ingest_metric_events(spark: SparkSession, feed: str, sink: str, checkpoint:
 REPORT_KEY = ["run_id", "ingested_at"]
 
 
-def upsert_runs(spark: SparkSession, feed: str, target: str, checkpoint: str, schema: T.StructType) -> None:
+def upsert_runs(spark: SparkSession, feed: str, target: str, checkpoint: str, schema: T.StructType,
+                files_per_batch: int = FILES_PER_BATCH) -> None:
     """Upsert run reports by run_id into a log-structured table; the latest ingested_at wins."""
-    append_stream(read_feed(spark, feed, schema), target, REPORT_KEY, "ingested_at", checkpoint, current_runs)
+    append_stream(read_feed(spark, feed, schema, files_per_batch), target, REPORT_KEY, "ingested_at", checkpoint, current_runs)
 
 
 def read_current_runs(spark: SparkSession, target: str, schema: T.StructType,

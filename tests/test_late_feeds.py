@@ -148,6 +148,8 @@ FOUR_FILES = {
         spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
     "rule_alerts": lambda spark, runs, base: jobs.rule_alerts(
         spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
+    "upsert_runs": lambda spark, runs, base: jobs.upsert_runs(
+        spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
 }
 
 
