@@ -156,10 +156,10 @@ def store_baseline(runs: DataFrame, cutoff: str, folder: str) -> DataFrame:
 
 
 def zscore_alerts(spark: SparkSession, feed: str, baseline: DataFrame, cutoff: str, sink: str, checkpoint: str,
-                  schema: T.StructType) -> None:
+                  schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> None:
     """Alert once on each run report ingested from ``cutoff`` on whose z-score exceeds 3 (rows of ``ZSCORE_ALERTS``)."""
     lit = stat_literal_map(baseline)
-    rows = read_feed(spark, feed, schema).where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    rows = read_feed(spark, feed, schema, files_per_batch).where(F.col("ingested_at") >= F.lit(cutoff).cast("timestamp_ntz"))
     zs = [zscore(e, lit[f"{m}__mean"], lit[f"{m}__stddev"]) for m, e in metric_exprs(PROFILE_METRICS).items()]
     top = F.array_max(F.filter(F.array(*zs), lambda z: z.isNotNull()))
     alerts = rows.select("run_id", "ingested_at", top.alias("_z")).where(F.col("_z") > 3).select(

@@ -150,6 +150,9 @@ FOUR_FILES = {
         spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
     "upsert_runs": lambda spark, runs, base: jobs.upsert_runs(
         spark, f"{base}/feed", f"{base}/sink", f"{base}/checkpoint", runs.schema, 4),
+    "zscore_alerts": lambda spark, runs, base: jobs.zscore_alerts(
+        spark, f"{base}/feed", jobs.store_baseline(runs, "2024-03-03", f"{base}/baseline"), "2024-03-03", f"{base}/sink",
+        f"{base}/checkpoint", runs.schema, 4),
 }
 
 
