@@ -66,7 +66,7 @@ def similar_passages(rows, size=50):
             and any(len(x & y) >= 0.8 * len(x | y) for x in own for y in others)}
 
 
-@pytest.mark.parametrize("common,edge", [(47, 2), (46, 4), (42, 0), (45, 0)])
+@pytest.mark.parametrize("common,edge", [(47, 2), (46, 4), (42, 0), (45, 0), (30, 8), (38, 4), (28, 9)])
 def test_passages_around_wording_of_all_documents(spark, common, edge):
     wording, rows = prose(70, common), []
     for i in range(24):
